@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 ISO_BAR_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?)?$"
 
 
+# White space removed around date text and tickers: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_text(c: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_bar_time(date_text: Column) -> Column:
@@ -34,8 +39,9 @@ def parse_bar_time(date_text: Column) -> Column:
     clock = F.when(F.length(t) > 10, F.substring(t, 12, 8)).otherwise(F.lit("00:00:00"))
     offset = F.when(F.length(t) > 19, F.substring(t, 20, 6)).otherwise(F.lit("+00:00"))
     normal = F.concat(F.substring(t, 1, 10), F.lit("T"), clock, offset)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(t.rlike(ISO_BAR_TIME), parsed)
+    # The text is already in the strict shape, so the plain cast (no pattern
+    # formatter) is enough; it rejects impossible dates and times.
+    return F.when(t.rlike(ISO_BAR_TIME), normal.try_cast("timestamp"))
 
 
 def utc_wall_clock(ts: Column) -> Column:

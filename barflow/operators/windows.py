@@ -13,8 +13,9 @@ window, while no task holds more than about ``block_rows`` rows plus the halo.
 How the pieces scale:
 
 * per-series statistics are a grouped aggregate, combined map-side;
-* the list of oversized series has at most ``rows / block_rows`` entries and is
-  broadcast (that is its size bound);
+* the list of oversized series has at most ``rows / block_rows`` entries; it is
+  collected (that is its size bound) and broadcast, and when it is empty the
+  plan is a plain window with no extra branch;
 * block tails keep ``lookback`` rows per block through a ranked filter that
   Spark runs as a partial per-partition limit before the shuffle;
 * halo membership comes from one window over the tails of each oversized
@@ -35,6 +36,10 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 4_000_000
 BLOCK_ROWS_CONF = "barflow.window.blockRows"
 
+# Oversized series listed as literals (pushed to the scan) up to this many keys;
+# beyond it they are matched through a broadcast semi-join.
+MAX_LITERAL_KEYS = 1000
+
 BLOCK = "_block"
 HALO = "_halo"
 
@@ -78,12 +83,18 @@ def blocked_series(
         F.max(time_col).alias("_t1"),
     )
     span = _seconds(F.col("_t1")) - _seconds(F.col("_t0")) + F.lit(86400.0)
-    # Oversized series only: at most rows / limit entries, so safe to broadcast.
-    hot = stats.where(F.col("_n") > F.lit(limit)).select(
+    oversized = stats.where(F.col("_n") > F.lit(limit)).select(
         key,
         F.col("_t0"),
         F.greatest(F.lit(1.0), F.floor(span * F.lit(float(limit)) / F.col("_n"))).alias("_width"),
     )
+    # At most rows / limit entries: a bounded summary, safe to bring to the
+    # driver and to broadcast. Knowing it up front keeps the common case (no
+    # oversized series) a plain window with no extra branches.
+    hot_list = oversized.collect()
+    if not hot_list:
+        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+    hot = spark.createDataFrame(hot_list, oversized.schema)
 
     block_of = F.coalesce(
         F.floor((_seconds(F.col(time_col)) - _seconds(F.col("_t0"))) / F.col("_width")), F.lit(0)
@@ -92,12 +103,15 @@ def blocked_series(
     tagged = df.join(F.broadcast(hot), key, "left")
     body = tagged.withColumn(BLOCK, block_of).drop("_t0", "_width").withColumn(HALO, F.lit(False))
 
-    # Rows of oversized series only. As an IN-subquery filter on the key, the
-    # optimizer pushes it below any aggregate grouped by the key that produced
-    # `df` (such as deduplication), so this branch never reshuffles other series.
-    only_hot = spark.sql(
-        f"SELECT * FROM {{df}} WHERE `{key}` IN (SELECT `{key}` FROM {{hot}})", df=df, hot=F.broadcast(hot)
-    )
+    # Rows of oversized series only. A filter on the key is pushed below any
+    # aggregate grouped by the key that produced `df` (such as deduplication),
+    # and a short literal list reaches the Parquet scan as a pushed filter.
+    if len(hot_list) <= MAX_LITERAL_KEYS:
+        only_hot = df.where(F.col(key).isin([r[key] for r in hot_list]))
+    else:
+        only_hot = spark.sql(
+            f"SELECT * FROM {{df}} WHERE `{key}` IN (SELECT `{key}` FROM {{hot}})", df=df, hot=F.broadcast(hot)
+        )
     hot_rows = only_hot.join(F.broadcast(hot), key)
     hot_rows = hot_rows.withColumn(BLOCK, block_of).drop("_t0", "_width")
 
@@ -118,7 +132,8 @@ def blocked_series(
         .drop("_needers", "_start")
         .withColumn(HALO, F.lit(True))
     )
-    return body.unionByName(halo)
+    out_cols = [*df.columns, BLOCK, HALO]
+    return body.select(*out_cols).unionByName(halo.select(*out_cols))
 
 
 def series_window(key: str, order: Sequence[str]) -> Window:
