@@ -410,3 +410,49 @@ log AS (
   SELECT file_path, etag, {RUN_TIME_SQL} FROM pending WHERE file_path NOT IN (SELECT source_file FROM rejected))
 SELECT file_name, checksum, processed_date FROM log
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY processed_date DESC, checksum DESC NULLS LAST) = 1"""
+
+# Jobs whose result equals a plain query over the tables.
+REBUILD_FEATURE_TABLE_SQL = TREND_FEATURES_SQL
+TRANSFORM_PENDING_FILES_SQL = TREND_FEATURES_SQL
+WAREHOUSE_SCAN_SQL = LOOKBACK_TAIL_SQL
+
+WAREHOUSE_APPEND_SQL = f"""WITH {FEATURES_CTES}
+SELECT date, ticker, source_file, close, prev_close, daily_return, trend_label, ma10, ma20, volatility_10d,
+       year, month FROM features"""
+
+STREAMING_TREND_FEATURES_SQL = f"""WITH {FEATURES_CTES}
+SELECT date, ticker, source_file, close, prev_close, daily_return, trend_label, ma10, ma20, volatility_10d
+FROM features"""
+
+NEXT_MONTHS_CTE = """next_months AS (
+  SELECT year, month, CAST(row_number() OVER (ORDER BY year, month) AS INTEGER) AS rank FROM months_after)"""
+
+INGEST_NEXT_MONTH_SQL = f"""WITH {MONTH_ROWS_CTE}, {MONTHS_AFTER_CTE}, {NEXT_MONTHS_CTE}
+SELECT r.date, r.open, r.high, r.low, r.close, r.volume, r.ticker, r.name, r.year, r.month
+FROM month_rows r JOIN next_months n ON r.year = n.year AND r.month = n.month WHERE n.rank = 1"""
+
+CATCH_UP_MONTHS_SQL = f"""WITH {MONTH_ROWS_CTE}, {MONTHS_AFTER_CTE}, {NEXT_MONTHS_CTE}
+SELECT m.year, m.month, m.n_rows, n.rank AS round
+FROM months_after m JOIN next_months n ON m.year = n.year AND m.month = n.month"""
+
+WRITE_MONTH_CHUNKS_SQL = f"""WITH {MONTH_ROWS_CTE}, {MONTHS_AFTER_CTE}, {NEXT_MONTHS_CTE}
+SELECT r.date, r.open, r.high, r.low, r.close, r.volume, r.ticker, r.name, r.year, r.month
+FROM month_rows r JOIN next_months n ON r.year = n.year AND r.month = n.month WHERE n.rank <= 3"""
+
+PUBLISH_IF_ABSENT_SQL = f"""WITH {MONTH_ROWS_CTE}
+SELECT m.year, m.month,
+       CASE WHEN EXISTS (SELECT 1 FROM month_log l WHERE l.year = m.year AND l.month = m.month)
+            THEN 'skipped' ELSE 'published' END AS action
+FROM (SELECT DISTINCT year, month FROM month_rows) m"""
+
+LAND_SNAPSHOT_SQL = "SELECT date_text, open, high, low, close, volume, ticker, name FROM snapshot_rows"
+READ_SNAPSHOT_SQL = LAND_SNAPSHOT_SQL
+
+READ_RAW_FILES_SQL = """SELECT DISTINCT r.source_file, r.line_no, r.date_text, r.open, r.high, r.low, r.close,
+       r.volume, r.ticker, r.name
+FROM feed_rows r JOIN feed_files f ON r.source_file = f.file_path WHERE f.header IS NOT NULL"""
+
+LIST_RAW_FILES_SQL = """SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, size_bytes
+FROM feed_files WHERE file_path LIKE '%.csv'"""
+
+EVOLVE_LEDGER_SCHEMA_SQL = """SELECT year, month, NULL::VARCHAR AS checksum, processed_date FROM month_log"""
