@@ -323,7 +323,7 @@ def warehouse_lookback(spark: SparkSession, new_bars: DataFrame, url: str, histo
     )
     scratch = f"first_rows_{uuid.uuid4().hex[:12]}"
     schema = firsts.schema
-    jdbc.create_table(spark, url, scratch, schema, ["ticker"], properties)
+    jdbc.create_table(spark, url, scratch, schema, ["ticker"], properties, compared=["first_file"])
     try:
         jdbc.append(firsts, url, scratch, properties)
         out = jdbc.read_query(spark, url, jdbc.lookback_sql(url, history_table, scratch, n), properties)
@@ -379,4 +379,8 @@ def raw_zone_chunks(spark: SparkSession, raw_root: str) -> tuple[DataFrame, Data
     sums = file_checksums(spark, raw_root).select(
         F.concat(F.lit(prefix + "/"), F.col("file_path")).alias("file_path"), F.col("md5").alias("etag")
     )
-    return rows, sums.join(headers, "file_path", "left").select("file_path", "etag", "header")
+    files = sums.join(headers, "file_path", "left").select("file_path", "etag", "header")
+    # Parsed once and staged, so later plans read Parquet instead of re-parsing text.
+    staged_rows, _ = _stage(spark, rows, "chunk-rows")
+    staged_files, _ = _stage(spark, files, "chunk-files")
+    return staged_rows, staged_files
