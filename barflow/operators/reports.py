@@ -117,11 +117,16 @@ def volatility_leaders(features: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("year", "month", "rank", "ticker", "mean_vol")
 
 
-def approx_distinct_tickers(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tickers per month (exact for small sets)."""
-    return bars.groupBy("year", "month").agg(
-        F.approx_count_distinct("ticker", rsd).cast("double").alias("n_tickers_est")
-    )
+def approx_distinct_tickers(bars: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct tickers per month from mergeable HLL sketches.
+
+    The DataSketches HLL keeps exact hash coupons while a set is small, so months
+    with a few hundred tickers are counted exactly; larger months are estimated
+    within about 1.04 / sqrt(2**lg_config_k) (0.4 % at 16). Sketches are merged
+    map-side, never gathering a month's tickers in one place.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("ticker", lg_config_k))
+    return bars.groupBy("year", "month").agg(est.cast("double").alias("n_tickers_est"))
 
 
 def approx_return_quantiles(features: DataFrame, accuracy: int = 10000) -> DataFrame:

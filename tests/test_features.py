@@ -103,3 +103,15 @@ def test_single_window_exchange(spark):
     plan = add_features(bars, block_rows=10**9)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_approx_distinct_is_exact_for_small_months(spark):
+    from barflow.operators.reports import approx_distinct_tickers
+
+    rows = []
+    for month, n in enumerate([1, 7, 50, 100, 250], start=1):
+        for i in range(n):
+            rows.append((f"T{i:04d}x{month}", 2020, month))
+    bars = spark.createDataFrame(rows, "ticker string, year int, month int")
+    got = {r.month: r.n_tickers_est for r in approx_distinct_tickers(bars).collect()}
+    assert got == {1: 1.0, 2: 7.0, 3: 50.0, 4: 100.0, 5: 250.0}
