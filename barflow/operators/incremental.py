@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.features import ORDER, add_features, lookback_rows
+from barflow.operators.joins import join_summary
 from barflow.schemas import FEATURE_COLUMNS
 
 HISTORY_COLUMNS = ["ticker", "date", "source_file", "close"]
@@ -41,16 +42,17 @@ def first_new_rows(new_bars: DataFrame) -> DataFrame:
 
 def history_for_tickers(history: DataFrame, new_bars: DataFrame) -> DataFrame:
     """Stored history (narrow form) of the tickers that occur in the new bars."""
-    return history.join(distinct_tickers(new_bars).select("ticker"), "ticker", "left_semi").select(
-        *HISTORY_COLUMNS
-    )
+    tickers = distinct_tickers(new_bars).select("ticker")
+    return join_summary(history, tickers, "ticker", "left_semi").select(*HISTORY_COLUMNS)
 
 
 def lookback_tail(history: DataFrame, new_bars: DataFrame, n: int = 20) -> DataFrame:
     """Per ticker of the new bars, its ``n`` latest history bars strictly before its
     first new bar, ranked 1 (latest) to ``n``. No calendar bound."""
     firsts = first_new_rows(new_bars)
-    before = history.select(*HISTORY_COLUMNS).join(firsts, "ticker").where(_key_struct() < F.col("_first"))
+    before = join_summary(history.select(*HISTORY_COLUMNS), firsts, "ticker").where(
+        _key_struct() < F.col("_first")
+    )
     latest = Window.partitionBy("ticker").orderBy(F.col("date").desc(), F.col("source_file").desc())
     ranked = before.withColumn("rank", F.row_number().over(latest).cast("int"))
     return ranked.where(F.col("rank") <= n).select(*HISTORY_COLUMNS, "rank")
@@ -116,7 +118,7 @@ def replay_features(
     windows; rows of unaffected tickers are filtered out by the join.
     """
     firsts = first_new_rows(changed)
-    own = bars.join(firsts, "ticker")
+    own = join_summary(bars, firsts, "ticker")
     after = own.where(_key_struct() >= F.col("_first")).drop("_first").withColumn("_context", F.lit(False))
     n = lookback_rows()
     latest = Window.partitionBy("ticker").orderBy(F.col("date").desc(), F.col("source_file").desc())
