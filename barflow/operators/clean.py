@@ -164,9 +164,10 @@ def clean_bars(rows: DataFrame, files: DataFrame, carry: Sequence[str] = ()) ->
 
 
 def bar_sizing(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """(ticker, date) of every keyed row before deduplication: per-ticker counts
-    that bound the clean bars' from above, without the deduplication shuffle."""
-    return keyed_rows(parsed_rows(rows, files)).select("ticker", "date")
+    """The ticker of every raw row of an accepted file: per-ticker counts that bound
+    the clean bars' from above, without parsing dates or deduplicating."""
+    parsed = parsed_rows(rows, files)
+    return parsed.where(F.col("ticker").isNotNull() & ~F.col("_rejected")).select("ticker")
 
 
 def rejected_files(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -68,33 +68,44 @@ def blocked_series(
     be a timestamp. Compute windows with ``partitionBy(key, "_block")`` and the
     same ``order``, then drop the rows where ``_halo`` is true.
 
-    ``sizing`` (columns ``key`` and the time column) may be a cheaper frame whose
-    per-series counts bound those of ``df`` from above, such as the rows before
-    deduplication; block sizes only affect balance, never values.
+    ``sizing`` (column ``key``) may be a cheaper frame whose per-series counts
+    bound those of ``df`` from above, such as the rows before deduplication;
+    block sizes only affect balance, never values.
     """
     spark = df.sparkSession
     limit = block_rows_setting(spark, block_rows)
     time_col = order[0]
     lookback = max(int(lookback), 1)
 
-    stats = (sizing if sizing is not None else df).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(time_col).alias("_t0"),
-        F.max(time_col).alias("_t1"),
-    )
+    counts = (sizing if sizing is not None else df).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # At most rows / limit keys: a bounded summary, safe to bring to the driver.
+    # Knowing it up front keeps the common case (no oversized series) a plain
+    # window with no extra branches.
+    hot_keys = [r[key] for r in counts.where(F.col("_n") > F.lit(limit)).select(key).collect()]
+    if not hot_keys:
+        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
+
+    def only_hot(frame: DataFrame) -> DataFrame:
+        # A filter on the key is pushed below any aggregate grouped by the key
+        # that produced `frame` (such as deduplication); a short literal list
+        # reaches the Parquet scan as a pushed filter.
+        if len(hot_keys) <= MAX_LITERAL_KEYS:
+            return frame.where(F.col(key).isin(hot_keys))
+        keys = spark.createDataFrame([(k,) for k in hot_keys], df.select(key).schema)
+        return spark.sql(
+            f"SELECT * FROM {{df}} WHERE `{key}` IN (SELECT `{key}` FROM {{keys}})", df=frame, keys=F.broadcast(keys)
+        )
+
     span = _seconds(F.col("_t1")) - _seconds(F.col("_t0")) + F.lit(86400.0)
-    oversized = stats.where(F.col("_n") > F.lit(limit)).select(
+    spans = only_hot(df).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1")
+    )
+    sized = spans.select(
         key,
         F.col("_t0"),
         F.greatest(F.lit(1.0), F.floor(span * F.lit(float(limit)) / F.col("_n"))).alias("_width"),
     )
-    # At most rows / limit entries: a bounded summary, safe to bring to the
-    # driver and to broadcast. Knowing it up front keeps the common case (no
-    # oversized series) a plain window with no extra branches.
-    hot_list = oversized.collect()
-    if not hot_list:
-        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
-    hot = spark.createDataFrame(hot_list, oversized.schema)
+    hot = spark.createDataFrame(sized.collect(), sized.schema)
 
     block_of = F.coalesce(
         F.floor((_seconds(F.col(time_col)) - _seconds(F.col("_t0"))) / F.col("_width")), F.lit(0)
@@ -103,16 +114,7 @@ def blocked_series(
     tagged = df.join(F.broadcast(hot), key, "left")
     body = tagged.withColumn(BLOCK, block_of).drop("_t0", "_width").withColumn(HALO, F.lit(False))
 
-    # Rows of oversized series only. A filter on the key is pushed below any
-    # aggregate grouped by the key that produced `df` (such as deduplication),
-    # and a short literal list reaches the Parquet scan as a pushed filter.
-    if len(hot_list) <= MAX_LITERAL_KEYS:
-        only_hot = df.where(F.col(key).isin([r[key] for r in hot_list]))
-    else:
-        only_hot = spark.sql(
-            f"SELECT * FROM {{df}} WHERE `{key}` IN (SELECT `{key}` FROM {{hot}})", df=df, hot=F.broadcast(hot)
-        )
-    hot_rows = only_hot.join(F.broadcast(hot), key)
+    hot_rows = only_hot(df).join(F.broadcast(hot), key)
     hot_rows = hot_rows.withColumn(BLOCK, block_of).drop("_t0", "_width")
 
     # The last `lookback` rows of every block (a partial top-k before the shuffle).

@@ -115,3 +115,22 @@ def test_approx_distinct_is_exact_for_small_months(spark):
     bars = spark.createDataFrame(rows, "ticker string, year int, month int")
     got = {r.month: r.n_tickers_est for r in approx_distinct_tickers(bars).collect()}
     assert got == {1: 1.0, 2: 7.0, 3: 50.0, 4: 100.0, 5: 250.0}
+
+
+def test_blocked_flagship_equals_plain_on_tables(spark):
+    """With a small block size the largest tickers of the test tables are split."""
+    from barflow.operators.windows import BLOCK_ROWS_CONF
+    from barflow.plans.features import trend_features
+    from tests.conftest import tables_dir
+
+    d = tables_dir("sf0.01")
+    plain = trend_features(spark, d)
+    plain_rows = plain.collect()
+    spark.conf.set(BLOCK_ROWS_CONF, "500")
+    try:
+        blocked = trend_features(spark, d)
+        blocked_rows = blocked.collect()
+    finally:
+        spark.conf.unset(BLOCK_ROWS_CONF)
+    assert len(blocked_rows) == len(plain_rows)
+    assert set(map(tuple, blocked_rows)) == set(map(tuple, plain_rows))
