@@ -87,10 +87,16 @@ def series_order_file() -> Column:
     return F.coalesce(F.col("source_file"), F.col("_history_file"))
 
 
-def features_over_union(unioned: DataFrame, block_rows: int | None = None) -> DataFrame:
-    """Features per ticker over a union of history and new rows, all rows kept."""
+def features_over_union(
+    unioned: DataFrame, block_rows: int | None = None, sizing: DataFrame | None = None
+) -> DataFrame:
+    """Features per ticker over a union of history and new rows, all rows kept.
+
+    ``sizing`` may give per-ticker counts of the new rows (the history part adds
+    at most ``lookback`` rows per ticker, which does not matter for balance).
+    """
     framed = unioned.withColumn("_order_file", series_order_file())
-    out = add_features(framed, order=("date", "_order_file"), block_rows=block_rows)
+    out = add_features(framed, order=("date", "_order_file"), block_rows=block_rows, sizing=sizing)
     return out.drop("_order_file")
 
 
@@ -99,11 +105,11 @@ def drop_history(featured: DataFrame) -> DataFrame:
 
 
 def incremental_features(
-    history: DataFrame, new_bars: DataFrame, block_rows: int | None = None
+    history: DataFrame, new_bars: DataFrame, block_rows: int | None = None, sizing: DataFrame | None = None
 ) -> DataFrame:
     """Features of the new bars only, warmed with their tickers' stored history."""
     tail = lookback_tail(history, new_bars, lookback_rows())
-    featured = features_over_union(union_history(tail, new_bars), block_rows)
+    featured = features_over_union(union_history(tail, new_bars), block_rows, sizing)
     return drop_history(featured).select(*FEATURE_COLUMNS)
 
 

@@ -46,6 +46,8 @@ class Run:
     new: DataFrame
     history: DataFrame
     listing: DataFrame
+    sizing: DataFrame
+    new_sizing: DataFrame
 
 
 def incremental_run(spark: SparkSession, tables_dir: str) -> Run:
@@ -56,4 +58,13 @@ def incremental_run(spark: SparkSession, tables_dir: str) -> Run:
     bars = clean.clean_bars(rows, flagged, carry=["pending"])
     new = bars.where(F.col("pending")).drop("pending")
     history = bars.where(~F.col("pending")).drop("pending")
-    return Run(bars=bars.drop("pending"), new=new, history=history, listing=flagged)
+    raw = clean.parsed_rows(rows, flagged, carry=["pending"])
+    accepted = raw.where(F.col("ticker").isNotNull() & ~F.col("_rejected"))
+    return Run(
+        bars=bars.drop("pending"),
+        new=new,
+        history=history,
+        listing=flagged,
+        sizing=accepted.select("ticker"),
+        new_sizing=accepted.where(F.col("pending")).select("ticker"),
+    )

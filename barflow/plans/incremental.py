@@ -76,7 +76,7 @@ def drop_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features over history plus new rows, with the history rows removed."""
     run = incremental_run(spark, tables_dir)
     tail = inc.lookback_tail(run.history, run.new, lookback_rows())
-    featured = inc.features_over_union(inc.union_history(tail, run.new))
+    featured = inc.features_over_union(inc.union_history(tail, run.new), sizing=run.new_sizing)
     return inc.drop_history(featured).select(
         *FEATURE_KEYS, "prev_close", "daily_return", "trend_label", "ma10", "ma20", "volatility_10d"
     )
@@ -85,7 +85,7 @@ def drop_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of the bars of pending files, warmed with stored history."""
     run = incremental_run(spark, tables_dir)
-    return inc.incremental_features(run.history, run.new)
+    return inc.incremental_features(run.history, run.new, sizing=run.new_sizing)
 
 
 def verify_incremental_equals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,9 +93,9 @@ def verify_incremental_equals_full(spark: SparkSession, tables_dir: str) -> Data
     from barflow.operators.features import add_features
 
     run = incremental_run(spark, tables_dir)
-    incr = inc.incremental_features(run.history, run.new)
+    incr = inc.incremental_features(run.history, run.new, sizing=run.new_sizing)
     keys = run.new.select(*FEATURE_KEYS)
-    full = add_features(run.bars).join(keys, FEATURE_KEYS, "left_semi")
+    full = add_features(run.bars, sizing=run.sizing).join(keys, FEATURE_KEYS, "left_semi")
     return inc.compare_features(incr, full)
 
 
@@ -103,4 +103,4 @@ def replay_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows that can change after corrected or late files: each affected
     ticker from its earliest changed bar onward."""
     run = incremental_run(spark, tables_dir)
-    return inc.replay_features(run.bars, run.new).select(*FEATURE_COLUMNS)
+    return inc.replay_features(run.bars, run.new, sizing=run.sizing).select(*FEATURE_COLUMNS)
