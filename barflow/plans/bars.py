@@ -139,3 +139,8 @@ def approx_distinct_tickers_by_month(spark: SparkSession, tables_dir: str) -> Da
     from barflow.operators.reports import approx_distinct_tickers
 
     return approx_distinct_tickers(_clean_bars(spark, tables_dir))
+
+
+def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days inside each ticker's span on which it has no clean bar."""
+    return quality.ticker_gaps(_clean_bars(spark, tables_dir))

@@ -456,3 +456,13 @@ LIST_RAW_FILES_SQL = """SELECT file_path, regexp_extract(file_path, '[^/]*$') AS
 FROM feed_files WHERE file_path LIKE '%.csv'"""
 
 EVOLVE_LEDGER_SCHEMA_SQL = """SELECT year, month, NULL::VARCHAR AS checksum, processed_date FROM month_log"""
+
+TICKER_GAPS_SQL = f"""WITH {CLEAN_CTES},
+days AS (SELECT DISTINCT CAST(date AS DATE) AS day FROM bars),
+cal AS (SELECT day, row_number() OVER (ORDER BY day) AS ix FROM days),
+per AS (SELECT ticker, min(CAST(date AS DATE)) AS first_day, max(CAST(date AS DATE)) AS last_day,
+               count(DISTINCT CAST(date AS DATE)) AS bar_days FROM bars GROUP BY ticker)
+SELECT p.ticker, p.first_day, p.last_day, c1.ix - c0.ix + 1 AS trading_days, p.bar_days,
+       c1.ix - c0.ix + 1 - p.bar_days AS missing_days
+FROM per p JOIN cal c0 ON p.first_day = c0.day JOIN cal c1 ON p.last_day = c1.day
+WHERE c1.ix - c0.ix + 1 - p.bar_days > 0"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -14,7 +16,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
-        elif s.dtype == object and s.map(lambda v: isinstance(v, (pd.Timestamp,))).any():
+        elif s.dtype == object and s.map(lambda v: isinstance(v, (pd.Timestamp, dt.date))).any():
             out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_bool_dtype(s) or (s.dtype == object and s.dropna().map(type).eq(bool).all()
                                                and s.notna().any()):
