@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.operators import clean, quality
+from barflow.functions.timeparse import parse_bar_time as parse_date
+from barflow.operators import clean, quality, reports
 from barflow.plans.common import clean_bars as _clean_bars
 from barflow.session import checkpoint_root
 from barflow.sources import tables
@@ -116,9 +117,7 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bad_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date texts that do not parse, with their frequency."""
     rows = tables.feed_rows(spark, tables_dir)
-    from barflow.functions.timeparse import parse_bar_time as parse
-
-    parsed = rows.select("source_file", "date_text", parse(F.col("date_text")).alias("date"))
+    parsed = rows.select("source_file", "date_text", parse_date(F.col("date_text")).alias("date"))
     return quality.bad_date_values(parsed)
 
 
@@ -129,16 +128,12 @@ def ticker_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: span, size and completeness of its clean series."""
-    from barflow.operators.reports import ticker_coverage as coverage
-
-    return coverage(_clean_bars(spark, tables_dir))
+    return reports.ticker_coverage(_clean_bars(spark, tables_dir))
 
 
 def approx_distinct_tickers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tickers per month, from mergeable sketches."""
-    from barflow.operators.reports import approx_distinct_tickers
-
-    return approx_distinct_tickers(_clean_bars(spark, tables_dir))
+    return reports.approx_distinct_tickers(_clean_bars(spark, tables_dir))
 
 
 def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import incremental as inc
-from barflow.operators import ledger
-from barflow.operators.features import lookback_rows
+from barflow.operators import ledger, quality
+from barflow.operators.features import add_features, lookback_rows
 from barflow.plans.common import incremental_run
 from barflow.schemas import FEATURE_COLUMNS
 from barflow.sources import tables
@@ -34,12 +33,10 @@ def stale_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending files for a month older than months already loaded."""
-    from barflow.operators.quality import late_arrivals as late
-
     listing = tables.feed_files(spark, tables_dir)
     current = ledger.current_entries(tables.file_log(spark, tables_dir), ["file_name"])
     pending = ledger.pending_files(listing, current)
-    return late(pending, listing, current)
+    return quality.late_arrivals(pending, listing, current)
 
 
 def distinct_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +87,6 @@ def incremental_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_incremental_equals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where the incremental path and a full recompute disagree."""
-    from barflow.operators.features import add_features
-
     run = incremental_run(spark, tables_dir)
     incr = inc.incremental_features(run.history, run.new, sizing=run.new_sizing)
     keys = run.new.select(*FEATURE_KEYS)
