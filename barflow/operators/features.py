@@ -57,10 +57,13 @@ def add_features(
     frame = blocked_series(df, key, list(order), lookback_rows((a1, a2), v), block_rows, sizing)
     w = series_window(key, list(order))
     frame = frame.withColumn("prev_close", F.lag("close").over(w))
-    frame = frame.withColumn("daily_return", percent_return(F.col("close"), F.col("prev_close")))
-    frame = frame.withColumn("trend_label", trend_label(F.col("daily_return"), threshold))
-    frame = frame.withColumn(names[0], F.avg("close").over(w.rowsBetween(-(a1 - 1), 0)))
-    frame = frame.withColumn(names[1], F.avg("close").over(w.rowsBetween(-(a2 - 1), 0)))
+    ret = percent_return(F.col("close"), F.col("prev_close"))
+    frame = frame.withColumns({
+        "daily_return": ret,
+        "trend_label": trend_label(ret, threshold),
+        names[0]: F.avg("close").over(w.rowsBetween(-(a1 - 1), 0)),
+        names[1]: F.avg("close").over(w.rowsBetween(-(a2 - 1), 0)),
+    })
     frame = frame.withColumn(names[2], F.stddev_samp("daily_return").over(w.rowsBetween(-(v - 1), 0)))
     return frame.where(~F.col(HALO)).drop(HALO, BLOCK)
 
