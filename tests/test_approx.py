@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from barflow.plans import bars, features
-from barflow.plans import reference_sql as R
+from barflow.plans import expected_sql as R
 from tests.conftest import duck, tables_dir
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger
 from barflow.plans import jobs, outputs
-from barflow.plans import reference_sql as R
+from barflow.plans import expected_sql as R
 from barflow.schemas import FEATURE_COLUMNS, PROCESSED_FILES
 from barflow.session import new_work_dir
 from barflow.sources import store, tables
