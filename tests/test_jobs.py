@@ -65,3 +65,19 @@ def test_month_release_twice_releases_nothing(spark):
     first = jobs.ingest_months(spark, snap, log, raw, RUN_TIME, k=None)
     assert first.count() > 0
     assert jobs.ingest_months(spark, snap, log, raw, RUN_TIME, k=None).count() == 0
+
+
+def test_recent_late_files_read_only_recent_months_and_converge(spark, monkeypatch):
+    """Files of recent months arrive in a second run: the refresh reads recent
+    partitions in full and older ones only for lookback tails, and still equals
+    a full recompute."""
+    from barflow.operators import refresh
+
+    monkeypatch.setattr(refresh, "MARGIN_MONTHS", 0)
+    d = tables_dir("sf0.01")
+    rows, listing = tables.feed_rows(spark, d), tables.feed_files(spark, d)
+    features, led = new_work_dir(spark, "t-features"), new_work_dir(spark, "t-ledger")
+    folder = F.regexp_extract("file_path", r"/(\d{4}-\d{2})/", 1)
+    jobs.transform_pending(spark, rows, listing.where(folder < "2019-06"), features, led, RUN_TIME)
+    out = jobs.transform_pending(spark, rows, listing, features, led, "2026-11-26 00:00:00")
+    assert_same_rows(out.select(*FEATURE_COLUMNS).toPandas(), duck(d).execute(R.TREND_FEATURES_SQL).df())
