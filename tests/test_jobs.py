@@ -81,3 +81,24 @@ def test_recent_late_files_read_only_recent_months_and_converge(spark, monkeypat
     jobs.transform_pending(spark, rows, listing.where(folder < "2019-06"), features, led, RUN_TIME)
     out = jobs.transform_pending(spark, rows, listing, features, led, "2026-11-26 00:00:00")
     assert_same_rows(out.select(*FEATURE_COLUMNS).toPandas(), duck(d).execute(R.TREND_FEATURES_SQL).df())
+
+
+def test_incremental_differs_only_where_history_follows_new_rows(spark):
+    """The incremental path disagrees with a full recompute only for tickers
+    that have stored history after their first new bar (late or corrected files)."""
+    from barflow.plans import incremental
+    from barflow.plans.common import incremental_run
+
+    d = tables_dir("sf0.01")
+    diff = incremental.verify_incremental_equals_full(spark, d)
+    run = incremental_run(spark, d)
+    firsts = run.new.groupBy("ticker").agg(F.min(F.struct("date", "source_file")).alias("_f"))
+    late = (
+        run.history.join(firsts, "ticker")
+        .where(F.struct("date", "source_file") > F.col("_f"))
+        .select("ticker")
+        .distinct()
+    )
+    assert diff.count() > 0
+    assert diff.select("ticker").distinct().join(late, "ticker", "left_anti").count() == 0
+    assert set(r.which for r in diff.select("which").distinct().collect()) <= {"differs", "incremental_only", "full_only"}
