@@ -15,9 +15,9 @@ one shuffle and one sort for the whole feature set.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.returns import DEFAULT_THRESHOLD, percent_return, trend_label
@@ -44,6 +44,8 @@ def add_features(
     order: Sequence[str] = ORDER,
     block_rows: int | None = None,
     sizing: DataFrame | None = None,
+    then: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
+    then_lookback: int = 0,
 ) -> DataFrame:
     """``df`` with prev_close, daily_return, trend_label and the rolling columns.
 
@@ -51,10 +53,16 @@ def add_features(
     ``df`` must have ``key``, the ``order`` columns and ``close``; rows must be
     unique on (key, *order). Large series are split into blocks with a halo of
     preceding rows (see :mod:`barflow.operators.windows`).
+
+    ``then(frame, w)`` may add columns over the same window spec ``w`` (such as
+    the previous row's label); it runs before halo rows are dropped, so it reuses
+    the feature pass's exchange and sort. ``then_lookback`` is how many rows back
+    it reaches: the halo grows by that much so those rows' features are whole.
     """
     a1, a2 = (int(x) for x in ma)
     v = int(vol)
-    frame = blocked_series(df, key, list(order), lookback_rows((a1, a2), v), block_rows, sizing)
+    lookback = lookback_rows((a1, a2), v) + int(then_lookback)
+    frame = blocked_series(df, key, list(order), lookback, block_rows, sizing)
     w = series_window(key, list(order))
     frame = frame.withColumn("prev_close", F.lag("close").over(w))
     ret = percent_return(F.col("close"), F.col("prev_close"))
@@ -65,6 +73,8 @@ def add_features(
         names[1]: F.avg("close").over(w.rowsBetween(-(a2 - 1), 0)),
     })
     frame = frame.withColumn(names[2], F.stddev_samp("daily_return").over(w.rowsBetween(-(v - 1), 0)))
+    if then is not None:
+        frame = then(frame, w)
     return frame.where(~F.col(HALO)).drop(HALO, BLOCK)
 
 

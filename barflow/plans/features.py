@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import clean, reports
-from barflow.operators.features import ORDER, add_features
-from barflow.operators.windows import blocked_series, series_window, BLOCK, HALO
+from barflow.operators.features import add_features
 from barflow.plans.common import features
 from barflow.sources import tables
 
@@ -74,20 +73,24 @@ def latest_features_per_ticker(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.latest_per_ticker(features(spark, tables_dir).select(*FEATURE_VIEW)).select(*FEATURE_VIEW)
 
 
-def _with_previous(df: DataFrame, cols: list[str], lookback: int = 1) -> DataFrame:
-    """``df`` (unique on the key) plus ``prev_<col>`` from the previous row of the
-    ticker, computed with the skew-safe blocked windows."""
-    framed = blocked_series(df, "ticker", list(ORDER), lookback)
-    w = series_window("ticker", list(ORDER))
-    for c in cols:
-        framed = framed.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return framed.where(~F.col(HALO)).drop(HALO, BLOCK)
+def _features_with(spark: SparkSession, tables_dir: str, then) -> DataFrame:
+    """All feature rows plus the columns ``then`` adds over the feature window."""
+    rows = tables.feed_rows(spark, tables_dir)
+    files = tables.feed_files(spark, tables_dir)
+    # `then` looks one row back, so the window halo carries one more row.
+    return add_features(
+        clean.clean_bars(rows, files), sizing=clean.bar_sizing(rows, files), then=then, then_lookback=1
+    )
 
 
 def ma_crossover_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars where the 10-row average crosses the 20-row average."""
-    f = features(spark, tables_dir).select(*KEY, "ma10", "ma20").withColumn("d", F.col("ma10") - F.col("ma20"))
-    f = _with_previous(f, ["d"])
+
+    def previous_gap(frame: DataFrame, w) -> DataFrame:
+        gap = F.col("ma10") - F.col("ma20")
+        return frame.withColumn("d", gap).withColumn("prev_d", F.lag(gap).over(w))
+
+    f = _features_with(spark, tables_dir, previous_gap)
     both = F.col("d").isNotNull() & F.col("prev_d").isNotNull()
     signal = (
         F.when(both & (F.col("prev_d") <= 0) & (F.col("d") > 0), F.lit("bullish"))
@@ -98,8 +101,11 @@ def ma_crossover_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each label follows each other label on consecutive bars."""
-    f = _with_previous(features(spark, tables_dir).select(*KEY, "trend_label"), ["trend_label"])
-    return reports.label_transitions(f.withColumnRenamed("prev_trend_label", "prev_label"))
+
+    def previous_label(frame: DataFrame, w) -> DataFrame:
+        return frame.withColumn("prev_label", F.lag("trend_label").over(w))
+
+    return reports.label_transitions(_features_with(spark, tables_dir, previous_label))
 
 
 def features_by_date_range(

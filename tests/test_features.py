@@ -117,19 +117,19 @@ def test_approx_distinct_is_exact_for_small_months(spark):
     assert got == {1: 1.0, 2: 7.0, 3: 50.0, 4: 100.0, 5: 250.0}
 
 
-def test_blocked_flagship_equals_plain_on_tables(spark):
+@pytest.mark.parametrize("query", ["trend_features", "ma_crossover_signals", "label_transition_counts"])
+def test_blocked_queries_equal_plain_on_tables(spark, query):
     """With a small block size the largest tickers of the test tables are split."""
     from barflow.operators.windows import BLOCK_ROWS_CONF
-    from barflow.plans.features import trend_features
+    from barflow.plans import features as plans
     from tests.conftest import tables_dir
 
     d = tables_dir("sf0.01")
-    plain = trend_features(spark, d)
-    plain_rows = plain.collect()
+    fn = getattr(plans, query)
+    plain_rows = fn(spark, d).collect()
     spark.conf.set(BLOCK_ROWS_CONF, "500")
     try:
-        blocked = trend_features(spark, d)
-        blocked_rows = blocked.collect()
+        blocked_rows = fn(spark, d).collect()
     finally:
         spark.conf.unset(BLOCK_ROWS_CONF)
     assert len(blocked_rows) == len(plain_rows)
