@@ -23,6 +23,12 @@ def test_lookback_tail_is_a_partial_top_k(spark):
     assert plan.count("WindowGroupLimit") >= 2  # partial before the shuffle, final after
 
 
+@pytest.mark.parametrize("fn", [incremental.incremental_features, incremental.replay_changed_months])
+def test_history_is_cut_to_a_tail_before_the_shuffle(spark, fn):
+    plan = plan_text(fn(spark, tables_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_stored_month_reads_prune_partitions(spark):
     d = tables_dir("sf0.001")
     root = new_work_dir(spark, "plan-warehouse")
