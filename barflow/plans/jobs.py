@@ -25,8 +25,10 @@ from barflow.schemas import (
     FEATURE_COLUMNS,
     MONTHLY_INGESTIONS,
     PROCESSED_FILES,
+    QUARANTINE,
     STOCK_DATA,
     TABLES,
+    conform,
 )
 from barflow.session import ensure_utc, new_work_dir
 from barflow.sources import jdbc, raw_csv, store
@@ -118,7 +120,7 @@ def transform_pending(
 def _record_rejects(rejected: DataFrame, quarantine_path: str | None, stamp: Column) -> None:
     if quarantine_path is None:
         return
-    rows = rejected.select("source_file", "reason", "n_rows", stamp.alias("recorded_at"))
+    rows = conform(rejected.select("source_file", "reason", "n_rows", stamp.alias("recorded_at")), QUARANTINE)
     if not rows.isEmpty():
         store.append(rows, quarantine_path)
 

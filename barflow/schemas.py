@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -71,18 +70,16 @@ CLEAN_BARS_COLUMNS = [
 
 FEATURE_COLUMNS = [f.name for f in STOCK_DATA.fields]
 
-# Quarantine table of rejected raw files.
+# Quarantine table of rejected raw files, appended by each run.
 QUARANTINE = StructType(
     [
         StructField("source_file", StringType(), False),
         StructField("reason", StringType(), False),
         StructField("n_rows", LongType(), False),
+        StructField("recorded_at", TimestampType(), False),
     ]
 )
 
-HISTORY_FLAG = StructField("is_history", BooleanType(), False)
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, casting each; missing columns become NULL."""
     present = {c.lower(): c for c in df.columns}
@@ -93,6 +90,3 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
-
-def empty(spark, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
