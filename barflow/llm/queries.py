@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (chat, contamination, language_id, near_duplicates, packing, pii, token_files,
+from barflow.llm import (chat, contamination, katz, language_id, near_duplicates, packing, pii, token_files,
                          toxicity)
 from barflow.llm.encode import read_config
 from barflow.session import new_work_dir
@@ -23,6 +23,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model learned from all but a held-out seventh."""
+    docs = read_table(spark, tables_dir, "documents")
+    return katz.text_likelihoods(docs.withColumn("learned", fold("doc_id", 7) != 2))
+
+
 def document_token_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to seekable files and read back where each one lies."""
     folder = new_work_dir(spark, "token-files")
