@@ -11,9 +11,9 @@ explode where thousands are alike, so the search runs in two passes:
 1. Each set is compared with the smallest document of its buckets that looks most
    like it. Groups of copies connect here, at a cost linear in their size.
 2. Where a bucket still holds several components, sets of different components are
-   compared by their minima, in blocks of bounded size.
+   compared in blocks of bounded size. Only the links found leave a block.
 
-Pairs that look alike are always confirmed on the full sets. Links found are
+Pairs whose minima look alike are always confirmed on the full sets. Links are
 thus exact, and none between different components is skipped.
 
 A text without words, or null, has an empty set and is linked with nothing. A text
@@ -146,50 +146,103 @@ def confirmed(pairs: DataFrame, docs: DataFrame, n_words: int, threshold: float)
     return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
 
 
-def cross_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different components that share a bucket and look alike.
+GROUP = ["bucket", "low", "high"]
+MEMBER = "bucket long, low int, high int, band int, doc_id long, component long, n_shingles long, minima binary"
 
-    ``members``: bucket, size, doc_id, component, n_shingles, minima. A bucket is cut
-    into blocks of about ``BLOCK`` members, and every two blocks meet in one group.
-    """
+
+def blocks_of_two(members: DataFrame) -> DataFrame:
+    """Cut each bucket into blocks of about ``BLOCK`` members and let every two blocks meet in one group."""
     n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    dealt = (members.withColumn("own", own).withColumn("other", other)
-             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-
-    def compare(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        doc, part, size, minima = rows["doc_id"], rows["component"], rows["n_shingles"], rows["minima"]
-        for i in range(len(doc) - 1):
-            j = i + 1 + np.flatnonzero((part[i + 1:] != part[i]) & (np.minimum(size[i + 1:], size[i]) >= (threshold - 1e-9) * np.maximum(size[i + 1:], size[i])))
-            if len(j):
-                j = j[likeness(minima[j], minima[i]) >= threshold - MARGIN]
-                yield np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+
+
+def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive rows of one group each, also where a group spans batches."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = np.stack([held[c].to_numpy() for c in GROUP])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
+        yield from (held.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a + 1)
+        held = held.slice(cuts[-1])
+    if held is not None and len(held) > 1:
+        yield held
+
+
+class Members:
+    """The sets of one group."""
+
+    def __init__(self, group: pa.Table, threshold: float):
+        self.part, self.size = group["component"].to_numpy().copy(), group["n_shingles"].to_numpy()
+        self.minima = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint8).reshape(-1, MINIMA)
+        self.band, self.threshold = group["band"][0].as_py(), threshold
+
+    def partners(self, i: int) -> np.ndarray:
+        """Later members of other components that look like ``i``. A pair counts only in the first band it shares."""
+        size, part = self.size[i + 1:], self.part[i + 1:]
+        near = np.minimum(size, self.size[i]) >= (self.threshold - 1e-9) * np.maximum(size, self.size[i])
+        j = i + 1 + np.flatnonzero(near & (part != self.part[i]))
+        if len(j):
+            equal = self.minima[j] == self.minima[i]
+            alike = (equal.mean(1) - 1 / 256) / (1 - 1 / 256) >= self.threshold - MARGIN
+            j = j[alike & (equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == self.band)]
+        return j
+
+
+def with_partner(members: DataFrame, threshold: float) -> DataFrame:
+    """The members of each group that look like a member of another component."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
+        for group in groups(batches):
+            own, found = Members(group, threshold), set()
+            for i in range(len(group) - 1):
+                j = own.partners(i)
+                if len(j):
+                    found.update(j.tolist(), [i])
+            if found:
+                yield from group.take(sorted(found)).to_batches()
+
+    placed = blocks_of_two(members).repartition(*GROUP).sortWithinPartitions(*GROUP)
+    return placed.select(*(c.split()[0] for c in MEMBER.split(", "))).mapInArrow(run, MEMBER)
+
+
+def links_across(members: DataFrame, docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of the members' components that are alike on full sets. Links already implied are left out."""
+    ids = members.select("doc_id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = np.stack([held[c].to_numpy() for c in ("bucket", "low", "high")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
-            if len(cuts):
-                yield from groups(held.slice(0, int(cuts[-1])), [0, *cuts.tolist()])
-                held = held.slice(int(cuts[-1]))
-        if held is not None and len(held):
-            yield from groups(held, [0, len(held)])
-
-    def groups(table: pa.Table, cuts: list[int]) -> Iterator[pa.RecordBatch]:
-        rows = {c: table[c].to_numpy() for c in ("doc_id", "component", "n_shingles")}
-        rows["minima"] = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint8).reshape(-1, MINIMA)
-        found = [p for s, e in zip(cuts, cuts[1:]) if e > s + 1 for p in compare({c: v[s:e] for c, v in rows.items()})]
-        if found:
-            a, b = np.unique(np.stack([np.concatenate(side) for side in zip(*found)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    placed = dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    columns = ["bucket", "low", "high", "doc_id", "component", "n_shingles", "minima"]
-    return placed.select(*columns).mapInArrow(run, "a long, b long").distinct()
+            found = [shingle_set(t.as_py(), n_words).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches):
+            own, doc, links = Members(group, threshold), group["doc_id"].to_numpy(), []
+            shingles = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
+            for i in range(len(group) - 1):
+                j = own.partners(i)
+                if not len(j):
+                    continue
+                others = np.concatenate([shingles[k] for k in j])
+                place = np.minimum(np.searchsorted(shingles[i], others), len(shingles[i]) - 1)
+                starts = np.concatenate([[0], np.cumsum(own.size[j])[:-1]])
+                common = np.add.reduceat((shingles[i][place] == others).astype(np.int64), starts)
+                for k in j[common >= threshold * (own.size[i] + own.size[j] - common) - 1e-9]:
+                    if own.part[k] != own.part[i]:
+                        links.append((doc[i], doc[k]))
+                        own.part[own.part == own.part[k]] = own.part[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = members.join(texts.mapInArrow(sets, "doc_id long, shingles binary"), "doc_id")
+    placed = known.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    return placed.select(*(c.split()[0] for c in MEMBER.split(", ")), "shingles").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -205,7 +258,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -
     # Equal sets have equal minima: those are read from the class's smallest document alone.
     first = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     classes = stored(prints.join(first, ["set_id", "doc_id"]).dropDuplicates(["set_id"]), "classes")
-    banded = classes.select("doc_id", F.explode("bands").alias("bucket"))
+    banded = classes.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     buckets = stored(banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
                      .where("size > 1"), "buckets")
     sides = classes.select("doc_id", "n_shingles", "minima")
@@ -223,9 +276,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -
     whole = whole.withColumn("component", F.coalesce("component", "doc_id"))
     split = whole.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_members = whole.join(split.select("bucket"), "bucket").join(sides, "doc_id")
-    crossing = stored(cross_pairs(open_members, threshold), "crossing")
-    if not crossing.isEmpty():
-        more = stored(confirmed(crossing, docs, n_words, threshold), "more")
+    open_members = stored(with_partner(open_members, threshold), "open")
+    if not open_members.isEmpty():
+        more = stored(links_across(open_members, docs, n_words, threshold), "more")
         parts = connected_components(links.union(more), "a", "b")
     found = (classes.select("set_id", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("set_id", F.coalesce("component", "doc_id").alias("component_id")))
