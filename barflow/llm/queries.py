@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (chat, contamination, katz, language_id, near_duplicates, packing, pii, token_files,
+from barflow.llm import (chat, contamination, katz, language_id, near_duplicates, neighbours, packing, pii, token_files,
                          toxicity)
 from barflow.llm.encode import read_config
 from barflow.session import new_work_dir
@@ -23,6 +23,11 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a bigram model learned from all but a held-out seventh."""
     docs = read_table(spark, tables_dir, "documents")
