@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from barflow.llm.near_duplicates import mix
 from barflow.session import new_work_dir
 
-BLOCK_TOKENS = 4_000_000
-BUCKET_ENTRIES = 3_000_000
+BLOCK_TOKENS = 2_000_000
+BUCKET_ENTRIES = 2_000_000
 DISCOUNTED = 5  # counts up to this one are discounted
 START = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(0xD6E8FEB86659FD93)
