@@ -269,8 +269,9 @@ SELECT {FEATURE_VIEW} FROM features
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC, source_file DESC) = 1"""
 
 MA_CROSSOVER_SIGNALS_SQL = f"""WITH {FEATURES_CTES},
-d AS (SELECT {KEYS}, ma10, ma20, ma10 - ma20 AS d,
-             lag(ma10 - ma20) OVER (PARTITION BY ticker ORDER BY date, source_file) AS pd FROM features)
+g AS (SELECT {KEYS}, ma10, ma20,
+             CASE WHEN abs(ma10 - ma20) <= 1e-12 * abs(ma20) THEN 0 ELSE ma10 - ma20 END AS d FROM features),
+d AS (SELECT *, lag(d) OVER (PARTITION BY ticker ORDER BY date, source_file) AS pd FROM g)
 SELECT {KEYS}, ma10, ma20,
        CASE WHEN pd <= 0 AND d > 0 THEN 'bullish' WHEN pd >= 0 AND d < 0 THEN 'bearish' END AS signal
 FROM d WHERE d IS NOT NULL AND pd IS NOT NULL AND ((pd <= 0 AND d > 0) OR (pd >= 0 AND d < 0))"""

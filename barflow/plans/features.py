@@ -88,6 +88,8 @@ def ma_crossover_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def previous_gap(frame: DataFrame, w) -> DataFrame:
         gap = F.col("ma10") - F.col("ma20")
+        # Averages of equal closes can differ in their last digits.
+        gap = F.when(F.abs(gap) > 1e-12 * F.abs("ma20"), gap).when(gap.isNotNull(), 0.0)
         return frame.withColumn("d", gap).withColumn("prev_d", F.lag(gap).over(w))
 
     f = _features_with(spark, tables_dir, previous_gap)

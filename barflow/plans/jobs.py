@@ -95,20 +95,18 @@ def transform_pending(
     accepted = pending.join(rejected.select(F.col("source_file").alias("file_path")), "file_path", "left_anti")
     accepted, accepted_path = _stage(spark, accepted.select("file_path", "etag"), "accepted-files")
     try:
-        if accepted.isEmpty():
-            _record_rejects(rejected, quarantine_path, stamp)
-            table = store.read_table(spark, feature_path, STOCK_DATA)
-            return table.limit(0) if replayed_only else table
-        new_bars = clean.clean_bars(pending_rows, listing)
         stored = store.read_table(spark, feature_path, STOCK_DATA)
-        months = refreshed_months(
-            stored, new_bars, accepted.select(F.col("file_path").alias("source_file")), block_rows
-        )
+        # Rejected files replace their earlier rows as well: with none.
+        replaced = pending.select(F.col("file_path").alias("source_file"))
+        new_bars, bars_path = _stage(spark, clean.clean_bars(pending_rows, listing), "new-bars")
+        months = refreshed_months(stored, new_bars, replaced, block_rows)
         staged, staged_path = _stage(spark, months, "feature-months")
+        _remove_own(spark, bars_path)
         if not staged.isEmpty():
             store.replace_months(staged.drop("_replayed"), feature_path)
         _record_rejects(rejected, quarantine_path, stamp)
-        store.append(_ledger_entries(accepted, stamp), ledger_path)
+        if not accepted.isEmpty():
+            store.append(_ledger_entries(accepted, stamp), ledger_path)
         if replayed_only:
             return staged.where(F.col("_replayed")).drop("_replayed")
         _remove_own(spark, staged_path)
@@ -151,9 +149,9 @@ def rebuild_feature_table(
 
 def land_snapshot(spark: SparkSession, snapshot: DataFrame, landing_path: str) -> DataFrame:
     """Copy the full-history source to ``landing_path`` as CSV unless a copy is
-    already there; return the landed copy."""
-    if not store.path_exists(spark, landing_path):
-        raw_csv.write_snapshot(snapshot, landing_path, mode="ignore")
+    already there; return the landed copy. What a stopped write left is no copy."""
+    if not store.holds_files(spark, landing_path):
+        raw_csv.write_snapshot(snapshot, landing_path, mode="append")
     return raw_csv.read_snapshot(spark, landing_path)
 
 
@@ -201,7 +199,7 @@ def write_month_chunks(spark: SparkSession, month_rows: DataFrame, chunk_root: s
     fresh = month_rows.join(existing, ["year", "month"], "left_anti")
     (
         fresh.select(*MONTH_ROW_COLUMNS)
-        .repartition("year", "month")
+        .hint("rebalance", F.col("year"), F.col("month"))
         .write.mode("append")
         .partitionBy("year", "month")
         .options(header="true", timestampFormat=CHUNK_TIME_FORMAT, **raw_csv.CSV_OPTIONS)

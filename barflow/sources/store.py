@@ -11,11 +11,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.schemas import conform
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a finished file. What a stopped write left in hidden folders does not count."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(s.isFile() and s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -40,10 +49,20 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` read with ``schema`` (missing columns NULL); an empty
-    frame of that schema when nothing was written yet."""
+    frame of that schema when nothing was written yet.
+
+    Rows without the first required column are no data: see :func:`emptied_months`.
+    """
     if not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    return conform(spark.read.option("mergeSchema", "true").parquet(path), schema)
+    required = next(f.name for f in schema.fields if not f.nullable)
+    return conform(spark.read.schema(schema).parquet(path), schema).where(F.col(required).isNotNull())
+
+
+def emptied_months(months: DataFrame, schema: StructType) -> DataFrame:
+    """One row per (year, month) with all else NULL. Written with a month's rows, it
+    makes the overwrite replace the month's partition even when no row is left."""
+    return conform(months.select("year", "month").distinct(), schema)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType,
@@ -66,11 +85,11 @@ def append(df: DataFrame, path: str) -> None:
 def replace_months(df: DataFrame, path: str, order: Sequence[str] = ("ticker", "date", "source_file")) -> None:
     """Replace the (year, month) partitions present in ``df``; others stay as stored.
 
-    Rows are clustered by month and sorted by ticker and date inside each file so
+    Rows are clustered by month, a large month over several tasks, and sorted by ticker and date inside each file so
     Parquet statistics let readers skip row groups by ticker.
     """
     (
-        df.repartition("year", "month")
+        df.hint("rebalance", F.col("year"), F.col("month"))
         .sortWithinPartitions("year", "month", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,7 +101,7 @@ def replace_months(df: DataFrame, path: str, order: Sequence[str] = ("ticker", "
 def overwrite_table(df: DataFrame, path: str, order: Sequence[str] = ("ticker", "date", "source_file")) -> None:
     """Rewrite the whole partitioned table (a full rebuild)."""
     (
-        df.repartition("year", "month")
+        df.hint("rebalance", F.col("year"), F.col("month"))
         .sortWithinPartitions("year", "month", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
