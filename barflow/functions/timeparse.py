@@ -16,6 +16,8 @@ does not depend on the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,15 +35,21 @@ def strip_text(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
-def parse_bar_time(date_text: Column) -> Column:
-    """UTC timestamp of a raw date text, NULL where it is not a valid ISO value."""
+def parse_bar_time(date_text: Column, formats: Sequence[str] = ()) -> Column:
+    """UTC timestamp of a raw date text, NULL where it is not a valid ISO value.
+
+    Text that is not is tried with ``formats``, further date patterns such as
+    ``MM/dd/yyyy``, in their order, and taken as midnight UTC.
+    """
     t = strip_text(date_text)
     clock = F.when(F.length(t) > 10, F.substring(t, 12, 8)).otherwise(F.lit("00:00:00"))
     offset = F.when(F.length(t) > 19, F.substring(t, 20, 6)).otherwise(F.lit("+00:00"))
     normal = F.concat(F.substring(t, 1, 10), F.lit("T"), clock, offset)
     # The text is already in the strict shape, so the plain cast (no pattern
     # formatter) is enough; it rejects impossible dates and times.
-    return F.when(t.rlike(ISO_BAR_TIME), normal.try_cast("timestamp"))
+    iso = F.when(t.rlike(ISO_BAR_TIME), normal.try_cast("timestamp"))
+    further = [F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit(f"{f} xxx")) for f in formats]
+    return F.coalesce(iso, *further) if further else iso
 
 
 def utc_wall_clock(ts: Column) -> Column:

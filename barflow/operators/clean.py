@@ -10,7 +10,7 @@ per (date, ticker, source_file).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,13 +91,16 @@ def normalized_header(files: DataFrame) -> DataFrame:
     )
 
 
-def parsed_rows(rows: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def parsed_rows(
+    rows: DataFrame, files: DataFrame, carry: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Every feed row with its parsed UTC date, cleaned prices and resolved ticker.
 
     ``ticker`` is the row's own value for files whose header has a ticker column,
     and the ticker in the file name otherwise. ``_rejected`` marks rows of files
     with neither. Nothing is dropped here. ``carry`` names further columns of
     ``files`` (such as a pending flag) to attach to each row in the same join.
+    ``date_formats`` are date patterns accepted besides ISO text.
     """
     info = ticker_sources(files).select(
         F.col("file_path").alias("_file_path"), "has_column", "name_ticker", *carry
@@ -108,7 +111,7 @@ def parsed_rows(rows: DataFrame, files: DataFrame, carry: Sequence[str] = ()) ->
         "source_file",
         "line_no",
         "date_text",
-        parse_bar_time(F.col("date_text")).alias("date"),
+        parse_bar_time(F.col("date_text"), date_formats).alias("date"),
         *[clean_price(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         F.col("volume").cast("bigint").alias("volume"),
         F.when(has_col, F.col("ticker").cast("string")).otherwise(F.col("name_ticker")).alias("ticker"),
@@ -126,16 +129,25 @@ def keyed_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def dedupe(keyed: DataFrame, with_copies: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def dedupe(
+    keyed: DataFrame,
+    with_copies: bool = False,
+    carry: Sequence[str] = (),
+    also: Mapping[str, Column] | None = None,
+    last: Sequence[str] = (),
+) -> DataFrame:
     """One row per (date, ticker, source_file).
 
     The survivor has the greatest (volume, close, open, high, low, name), NULL
     lowest; rows equal in all of these are interchangeable. This is a plain
     aggregation, so repeated keys are combined map-side before the shuffle and a
-    key repeated many times never lands whole in one task.
+    key repeated many times never lands whole in one task. ``also`` names further
+    aggregates over the copies; ``last`` names further columns of the survivor, which
+    decide among copies equal in all else.
     """
-    best = F.max(F.struct("volume", "close", "open", "high", "low", "name")).alias("_best")
-    aggs = [best] + ([F.count(F.lit(1)).alias("n_copies")] if with_copies else [])
+    best = F.max(F.struct("volume", "close", "open", "high", "low", "name", *last)).alias("_best")
+    also = ({"n_copies": F.count(F.lit(1))} if with_copies else {}) | dict(also or {})
+    aggs = [best, *[agg.alias(name) for name, agg in also.items()]]
     # Carried file attributes depend on source_file only, so grouping by them is free.
     out = keyed.groupBy("date", "ticker", "source_file", *carry).agg(*aggs)
     cols = [
@@ -143,10 +155,9 @@ def dedupe(keyed: DataFrame, with_copies: bool = False, carry: Sequence[str] = (
         "ticker",
         "source_file",
         *carry,
-        *[F.col(f"_best.{c}").alias(c) for c in ["open", "high", "low", "close", "volume", "name"]],
+        *[F.col(f"_best.{c}").alias(c) for c in ["open", "high", "low", "close", "volume", "name", *last]],
+        *also,
     ]
-    if with_copies:
-        cols.append("n_copies")
     return out.select(*cols)
 
 
@@ -163,6 +174,15 @@ def clean_bars(rows: DataFrame, files: DataFrame, carry: Sequence[str] = ()) ->
     )
 
 
+def recovered_bars(rows: DataFrame, files: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """The clean bars that exist only because ``date_formats`` are accepted: those
+    whose (date, ticker, source_file) has no row with an ISO date."""
+    keyed = keyed_rows(parsed_rows(rows, files, date_formats=date_formats))
+    iso = parse_bar_time(F.col("date_text")).isNotNull()
+    bars = with_periods(dedupe(keyed, also={"_has_iso": F.bool_or(iso)}).where(~F.col("_has_iso")))
+    return bars.select("date", "open", "high", "low", "close", "volume", "ticker", "name", "year", "month", "source_file")
+
+
 def bar_sizing(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The ticker of every raw row of an accepted file: per-ticker counts that bound
     the clean bars' from above, without parsing dates or deduplicating."""
@@ -189,22 +209,19 @@ def constraint_violations(rows: DataFrame, files: DataFrame) -> DataFrame:
     the first of a repeated (date, ticker, source_file)). A row may count under
     several rules.
     """
-    parsed = parsed_rows(rows, files)
-    per_row = parsed.groupBy("source_file").agg(
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-        F.count_if(F.col("_has_ticker_column") & F.col("ticker").isNull()).alias("null_ticker"),
-        F.count_if(F.col("_rejected")).alias("no_ticker"),
-    )
-    dups = (
-        parsed.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
-        .groupBy("source_file", "date", "ticker")
-        .agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .where(F.col("extra") > 0)
-        .groupBy("source_file")
-        .agg(F.sum("extra").alias("duplicate_key"))
+    # One count per key, then one per file: a single pass over the rows.
+    keys = parsed_rows(rows, files).groupBy("source_file", "date", "ticker", "_has_ticker_column", "_rejected").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    rules = ["null_date", "null_ticker", "no_ticker", "duplicate_key"]
-    wide = per_row.join(dups, "source_file", "full")
+    no_date, no_ticker = F.col("date").isNull(), F.col("ticker").isNull()
+    counted = {
+        "null_date": F.when(no_date, F.col("_n")),
+        "null_ticker": F.when(F.col("_has_ticker_column") & no_ticker, F.col("_n")),
+        "no_ticker": F.when(F.col("_rejected"), F.col("_n")),
+        "duplicate_key": F.when(~no_date & ~no_ticker, F.col("_n") - 1),
+    }
+    rules = list(counted)
+    wide = keys.groupBy("source_file").agg(*[F.sum(n).alias(rule) for rule, n in counted.items()])
     stacked = wide.select(
         "source_file",
         F.explode(

@@ -59,11 +59,26 @@ def add_features(
     the feature pass's exchange and sort. ``then_lookback`` is how many rows back
     it reaches: the halo grows by that much so those rows' features are whole.
     """
-    a1, a2 = (int(x) for x in ma)
-    v = int(vol)
-    lookback = lookback_rows((a1, a2), v) + int(then_lookback)
+    lookback = lookback_rows(ma, vol) + int(then_lookback)
     frame = blocked_series(df, key, list(order), lookback, block_rows, sizing)
     w = series_window(key, list(order))
+    frame = over_series(frame, w, ma, vol, threshold, names)
+    if then is not None:
+        frame = then(frame, w)
+    return frame.where(~F.col(HALO)).drop(HALO, BLOCK)
+
+
+def over_series(
+    frame: DataFrame,
+    w: WindowSpec,
+    ma: Sequence[int] = DEFAULT_MA,
+    vol: int = DEFAULT_VOL,
+    threshold: float = DEFAULT_THRESHOLD,
+    names: Sequence[str] = ("ma10", "ma20", "volatility_10d"),
+) -> DataFrame:
+    """``frame`` with the feature columns computed over the window ``w``."""
+    a1, a2 = (int(x) for x in ma)
+    v = int(vol)
     frame = frame.withColumn("prev_close", F.lag("close").over(w))
     ret = percent_return(F.col("close"), F.col("prev_close"))
     frame = frame.withColumns({
@@ -72,10 +87,7 @@ def add_features(
         names[0]: F.avg("close").over(w.rowsBetween(-(a1 - 1), 0)),
         names[1]: F.avg("close").over(w.rowsBetween(-(a2 - 1), 0)),
     })
-    frame = frame.withColumn(names[2], F.stddev_samp("daily_return").over(w.rowsBetween(-(v - 1), 0)))
-    if then is not None:
-        frame = then(frame, w)
-    return frame.where(~F.col(HALO)).drop(HALO, BLOCK)
+    return frame.withColumn(names[2], F.stddev_samp("daily_return").over(w.rowsBetween(-(v - 1), 0)))
 
 
 def trend_features(bars: DataFrame, block_rows: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.returns import DOWNTREND, NEUTRAL, UPTREND
 from barflow.functions.timeparse import utc_month, utc_year
+from barflow.operators.features import ORDER, lookback_rows, over_series
 
 
 def by_date_range(features: DataFrame, start: str, end: str) -> DataFrame:
@@ -72,16 +73,15 @@ def ticker_return_profile(features: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_ticker(features: DataFrame) -> DataFrame:
-    """The row of each ticker that sorts last by (date, source_file).
+def latest_features(bars: DataFrame) -> DataFrame:
+    """The last feature row of every ticker.
 
-    A grouped ``max`` over a struct keyed by the sort order: combined map-side,
-    so a ticker with very many rows never lands whole in one task.
+    Only the bars it depends on enter the feature window: a ranked filter, which
+    Spark applies in part before the shuffle, keeps each ticker's latest few.
     """
-    cols = [c for c in features.columns if c not in ("ticker", "date", "source_file")]
-    best = F.max(F.struct("date", "source_file", *cols)).alias("_b")
-    out = features.groupBy("ticker").agg(best)
-    return out.select("ticker", *[F.col(f"_b.{c}").alias(c) for c in ["date", "source_file", *cols]])
+    newest = Window.partitionBy("ticker").orderBy(*[F.col(c).desc() for c in ORDER])
+    recent = bars.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= lookback_rows() + 1)
+    return over_series(recent, Window.partitionBy("ticker").orderBy(*ORDER)).where(F.col("_age") == 1).drop("_age")
 
 
 def label_transitions(labels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.timeparse import parse_bar_time as parse_date
-from barflow.operators import clean, quality, reports
+from barflow.operators import clean, ledger, quality, reports
 from barflow.plans.common import clean_bars as _clean_bars
 from barflow.session import checkpoint_root
 from barflow.sources import tables
@@ -54,12 +54,13 @@ def sort_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_bar_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row's date text with its parsed UTC timestamp."""
-    return _parsed(spark, tables_dir).select("source_file", "line_no", "date_text", "date")
+    rows = tables.feed_rows(spark, tables_dir)
+    return rows.select("source_file", "line_no", "date_text", parse_date(F.col("date_text")).alias("date"))
 
 
 def drop_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows kept (date parses) and dropped."""
-    return quality.date_parse_counts(_parsed(spark, tables_dir))
+    return quality.date_parse_counts(parse_bar_time(spark, tables_dir))
 
 
 def infer_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,9 +117,7 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date texts that do not parse, with their frequency."""
-    rows = tables.feed_rows(spark, tables_dir)
-    parsed = rows.select("source_file", "date_text", parse_date(F.col("date_text")).alias("date"))
-    return quality.bad_date_values(parsed)
+    return quality.bad_date_values(parse_bar_time(spark, tables_dir))
 
 
 def ticker_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +138,19 @@ def approx_distinct_tickers_by_month(spark: SparkSession, tables_dir: str) -> Da
 def ticker_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days inside each ticker's span on which it has no clean bar."""
     return quality.ticker_gaps(_clean_bars(spark, tables_dir))
+
+
+def oversized_series(spark: SparkSession, tables_dir: str, block_rows: int = 200) -> DataFrame:
+    """Tickers with more bars than a window block may hold, and the blocks they need."""
+    return quality.oversized_series(_clean_bars(spark, tables_dir), block_rows)
+
+
+def recover_dropped_bars(spark: SparkSession, tables_dir: str, date_formats: tuple[str, ...] = ("MM/dd/yyyy",)) -> DataFrame:
+    """Bars that load only once further date formats are accepted."""
+    return clean.recovered_bars(tables.feed_rows(spark, tables_dir), tables.feed_files(spark, tables_dir), date_formats)
+
+
+def raw_zone_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw file with its ledger state and what became of its lines."""
+    current = ledger.current_entries(tables.file_log(spark, tables_dir), ["file_name"])
+    return quality.raw_zone_audit(tables.feed_rows(spark, tables_dir), tables.feed_files(spark, tables_dir), current)

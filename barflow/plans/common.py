@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barflow.operators import clean, ledger
 from barflow.operators.features import add_features
 from barflow.operators.snapshot import parse_snapshot
+from barflow.plans.jobs import utc_literal
 from barflow.schemas import FEATURE_COLUMNS
 from barflow.sources import tables
 
@@ -24,11 +25,15 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_bars(rows, files)
 
 
-def features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table over all accepted files (full recompute)."""
+def features(spark: SparkSession, tables_dir: str, until: str | None = None) -> DataFrame:
+    """The feature table over all accepted files (full recompute), or its rows before
+    the UTC time ``until``: features look back only, so later bars are not read into
+    the window."""
     rows = tables.feed_rows(spark, tables_dir)
     files = tables.feed_files(spark, tables_dir)
     bars = clean.clean_bars(rows, files)
+    if until is not None:
+        bars = bars.where(F.col("date") < utc_literal(until))
     return add_features(bars, sizing=clean.bar_sizing(rows, files)).select(*FEATURE_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import clean, reports
 from barflow.operators.features import add_features
-from barflow.plans.common import features
+from barflow.plans.common import clean_bars, features
 from barflow.sources import tables
 
 KEY = ["ticker", "date", "source_file"]
@@ -70,7 +70,7 @@ FEATURE_VIEW = [*KEY, "close", "prev_close", "daily_return", "trend_label", "ma1
 
 def latest_features_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last feature row of every ticker, for a current-state view."""
-    return reports.latest_per_ticker(features(spark, tables_dir).select(*FEATURE_VIEW)).select(*FEATURE_VIEW)
+    return reports.latest_features(clean_bars(spark, tables_dir)).select(*FEATURE_VIEW)
 
 
 def _features_with(spark: SparkSession, tables_dir: str, then) -> DataFrame:
@@ -113,12 +113,13 @@ def label_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def features_by_date_range(
     spark: SparkSession, tables_dir: str, start: str = "2020-01-01 00:00:00", end: str = "2020-04-01 00:00:00"
 ) -> DataFrame:
-    out = reports.by_date_range(features(spark, tables_dir), start, end)
+    out = reports.by_date_range(features(spark, tables_dir, until=end), start, end)
     return out.select(*KEY, "close", "daily_return", "trend_label", "ma10", "ma20", "volatility_10d")
 
 
 def features_by_month(spark: SparkSession, tables_dir: str, year: int = 2021, month: int = 3) -> DataFrame:
-    out = reports.by_month(features(spark, tables_dir), year, month)
+    next_month = f"{year + month // 12:04d}-{month % 12 + 1:02d}-01 00:00:00"
+    out = reports.by_month(features(spark, tables_dir, until=next_month), year, month)
     return out.select(*KEY, "close", "daily_return", "trend_label", "ma10", "ma20", "volatility_10d")
 
 

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.operators import clean, ledger
 from barflow.operators.incremental import first_new_rows
@@ -115,6 +116,21 @@ def transform_pending(
     return store.read_table(spark, feature_path, STOCK_DATA)
 
 
+def record_entries(spark: SparkSession, entries: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Append entries to the ledger at ``path`` and return its current entry per key."""
+    store.append(conform(entries, schema), path)
+    keys = [f.name for f in schema.fields if f.name not in ("checksum", "processed_date")]
+    return ledger.current_entries(store.read_table(spark, path, schema), keys)
+
+
+def quarantine_files(spark: SparkSession, raw_rows: DataFrame, listing: DataFrame, path: str,
+                     run_time: dt.datetime | str) -> DataFrame:
+    """Write the files rejected whole, with the reason, to the quarantine table at
+    ``path`` and return what it holds."""
+    _record_rejects(clean.rejected_files(raw_rows, listing), path, utc_literal(run_time))
+    return store.read_table(spark, path, QUARANTINE)
+
+
 def _record_rejects(rejected: DataFrame, quarantine_path: str | None, stamp: Column) -> None:
     if quarantine_path is None:
         return

@@ -71,18 +71,21 @@ def period_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def upsert_month_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month ledger state after recording the next months (period text as checksum)."""
-    log = tables.month_log(spark, tables_dir)
-    months = ledger.next_months(parsed_snapshot(spark, tables_dir), log, 3)
-    entries = ledger.ledger_entries(
+def next_month_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger entries of the next three months (period text as checksum)."""
+    months = next_month(spark, tables_dir, 3)
+    return ledger.ledger_entries(
         months, ["year", "month"], period_text(F.col("year"), F.col("month")), run_time_literal()
     )
-    return ledger.upsert(log, entries, ["year", "month"])
 
 
-def upsert_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File ledger state after recording the accepted pending files at the run time."""
+def upsert_month_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month ledger state after recording the next months."""
+    return ledger.upsert(tables.month_log(spark, tables_dir), next_month_entries(spark, tables_dir), ["year", "month"])
+
+
+def accepted_file_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger entries of the accepted pending files at the run time."""
     log = tables.file_log(spark, tables_dir)
     listing = tables.feed_files(spark, tables_dir)
     current = ledger.current_entries(log, ["file_name"])
@@ -94,7 +97,12 @@ def upsert_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         "left_anti",
     )
-    entries = ledger.ledger_entries(
+    return ledger.ledger_entries(
         accepted.withColumnRenamed("file_path", "file_name"), ["file_name"], F.col("etag"), run_time_literal()
     )
-    return ledger.upsert(log, entries, ["file_name"])
+
+
+def upsert_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File ledger state after recording the accepted pending files."""
+    entries = accepted_file_entries(spark, tables_dir)
+    return ledger.upsert(tables.file_log(spark, tables_dir), entries, ["file_name"])
