@@ -30,5 +30,7 @@ def period_month(period: Column) -> Column:
 
 
 def folder_period(path: Column) -> Column:
-    """The ``YYYY-MM`` segment of a raw-zone path, NULL when there is none."""
-    return F.nullif(F.regexp_extract(path, r"(?:^|/)(\d{4}-\d{2})(?:/|$)", 1), F.lit(""))
+    """The ``YYYY-MM`` segment of a raw-zone path or the month of an object key, NULL when there is neither."""
+    found = F.regexp_extract(path, r"(?:^|/)(\d{4}-\d{2})(?:/|$)", 1)
+    key = F.regexp_extract(path, r"^(\d{4}-\d{2})\.csv$", 1)
+    return F.coalesce(F.nullif(found, F.lit("")), F.nullif(key, F.lit("")))

@@ -467,3 +467,9 @@ SELECT p.ticker, p.first_day, p.last_day, c1.ix - c0.ix + 1 AS trading_days, p.b
        c1.ix - c0.ix + 1 - p.bar_days AS missing_days
 FROM per p JOIN cal c0 ON p.first_day = c0.day JOIN cal c1 ON p.last_day = c1.day
 WHERE c1.ix - c0.ix + 1 - p.bar_days > 0"""
+
+BACKFILL_HISTORY_SQL = f"""WITH {MONTH_ROWS_CTE},
+keyed AS (SELECT *, printf('%04d-%02d.csv', year, month) AS source_file FROM month_rows WHERE ticker IS NOT NULL),
+{BARS_CTE},
+{features_cte()}
+SELECT {FEATURE_COLUMNS} FROM features"""

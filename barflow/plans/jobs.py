@@ -21,7 +21,7 @@ from barflow.operators import clean, ledger
 from barflow.operators.incremental import first_new_rows
 from barflow.operators.features import add_features
 from barflow.operators.refresh import refreshed_months
-from barflow.operators.snapshot import MONTH_ROW_COLUMNS, parse_snapshot
+from barflow.operators.snapshot import parse_snapshot
 from barflow.schemas import (
     FEATURE_COLUMNS,
     MONTHLY_INGESTIONS,
@@ -32,12 +32,9 @@ from barflow.schemas import (
     conform,
 )
 from barflow.session import ensure_utc, new_work_dir
-from barflow.sources import jdbc, raw_csv, store
+from barflow.sources import jdbc, month_files, raw_csv, store
 from barflow.sources.listing import file_checksums
 
-# Chunk timestamps as text the date parser reads back: ISO with a numeric offset.
-CHUNK_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
-
 
 def utc_literal(when: dt.datetime | str) -> Column:
     """A UTC instant as a timestamp literal, whatever the session zone."""
@@ -171,57 +168,12 @@ def land_snapshot(spark: SparkSession, snapshot: DataFrame, landing_path: str) -
     return raw_csv.read_snapshot(spark, landing_path)
 
 
-def _partition_months(spark: SparkSession, root: str) -> DataFrame:
-    """(year, month) of the ``year=/month=`` folders under ``root``: the months a
-    chunk root or raw zone holds. Folder metadata only, bounded by the calendar."""
-    jvm = spark._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
-    months = []
-    if fs.exists(base):
-        for ys in fs.listStatus(base):
-            yname = ys.getPath().getName()
-            if not (ys.isDirectory() and yname.startswith("year=")):
-                continue
-            for ms in fs.listStatus(ys.getPath()):
-                mname = ms.getPath().getName()
-                if ms.isDirectory() and mname.startswith("month="):
-                    months.append((int(yname[5:]), int(mname[6:])))
-    return spark.createDataFrame(months, "year int, month int")
-
-
-CHUNK_SCHEMA = (
-    "date timestamp, open double, high double, low double, close double, volume bigint, "
-    "ticker string, name string"
-)
-
-
-def read_chunks(spark: SparkSession, chunk_root: str) -> DataFrame:
-    """Everything under a chunk root, with year and month from the folders."""
-    if not store.path_exists(spark, chunk_root):
-        return spark.createDataFrame([], CHUNK_SCHEMA + ", year int, month int")
-    df = (
-        spark.read.schema(CHUNK_SCHEMA + ", year int, month int")
-        .options(header="true", timestampFormat=CHUNK_TIME_FORMAT, **raw_csv.CSV_OPTIONS)
-        .csv(chunk_root)
-    )
-    return df.select(*MONTH_ROW_COLUMNS)
-
-
 def write_month_chunks(spark: SparkSession, month_rows: DataFrame, chunk_root: str) -> DataFrame:
-    """Write months as CSV with a header, one folder per (year, month); months whose
-    folder exists are left untouched. Returns what the chunk root holds."""
-    existing = _partition_months(spark, chunk_root)
-    fresh = month_rows.join(existing, ["year", "month"], "left_anti")
-    (
-        fresh.select(*MONTH_ROW_COLUMNS)
-        .hint("rebalance", F.col("year"), F.col("month"))
-        .write.mode("append")
-        .partitionBy("year", "month")
-        .options(header="true", timestampFormat=CHUNK_TIME_FORMAT, **raw_csv.CSV_OPTIONS)
-        .csv(chunk_root)
-    )
-    return read_chunks(spark, chunk_root)
+    """Write months as CSV with a header, one folder each; months whose folder exists
+    are left untouched. Returns what the chunk root holds."""
+    held = month_files.held_months(spark, chunk_root)
+    month_files.write_months(month_rows.join(F.broadcast(held), ["year", "month"], "left_anti"), chunk_root)
+    return month_files.read_months(spark, chunk_root)
 
 
 def publish_if_absent(spark: SparkSession, month_rows: DataFrame, raw_root: str) -> DataFrame:
@@ -229,7 +181,7 @@ def publish_if_absent(spark: SparkSession, month_rows: DataFrame, raw_root: str)
 
     Returns one row per candidate month with action 'skipped' or 'published'.
     """
-    existing = _partition_months(spark, raw_root).withColumn("_held", F.lit(True))
+    existing = month_files.held_months(spark, raw_root).withColumn("_held", F.lit(True))
     candidates = month_rows.select("year", "month").distinct()
     actions = candidates.join(existing, ["year", "month"], "left").select(
         "year", "month", F.when(F.col("_held"), F.lit("skipped")).otherwise(F.lit("published")).alias("action")
@@ -326,6 +278,56 @@ def warehouse_append(spark: SparkSession, features: DataFrame, url: str, table:
     return jdbc.read_query(spark, url, f"SELECT * FROM {table}", properties)
 
 
+# Numbers closer than this count as equal when stored rows are compared with new ones.
+SAME_WITHIN = 1e-6
+
+
+def _differs(name: str, kind: str) -> Column:
+    old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+    if kind == "double":
+        return ~F.coalesce(F.abs(old - new) < SAME_WITHIN, old.eqNullSafe(new))
+    return ~old.eqNullSafe(new)
+
+
+def warehouse_upsert(spark: SparkSession, features: DataFrame, url: str, table: str = "stock_data",
+                     properties: dict | None = None) -> DataFrame:
+    """Make the warehouse table hold exactly ``features``, by (date, ticker, source_file).
+
+    Only rows that differ travel: they go to a table of this run over several
+    connections, and one transaction then applies them, so a failed merge leaves the
+    table as it was. Returns the table read back, with the ``action`` of each row:
+    'inserted', 'updated' or 'kept'.
+    """
+    key = ["date", "ticker", "source_file"]
+    jdbc.create_table(spark, url, table, STOCK_DATA, key, properties)
+    new = conform(features, STOCK_DATA)
+    old = jdbc.read_by_month(spark, url, table, properties)
+    values = [f for f in STOCK_DATA.fields if f.name not in key]
+    differs = F.lit(False)
+    for f in values:
+        differs = differs | _differs(f.name, f.dataType.simpleString())
+    joined = old.alias("old").join(new.alias("new"), key, "full")
+    # year is never NULL in a feature row, so it tells which side a row has.
+    action = (
+        F.when(F.col("new.year").isNull(), "deleted").when(F.col("old.year").isNull(), "inserted")
+        .when(differs, "updated")
+    )
+    changes = joined.select(*key, *[F.col(f"new.{f.name}") for f in values], action.alias("action"))
+    changes, _ = _stage(spark, changes.where(F.col("action").isNotNull()), "warehouse-changes")
+    if not changes.isEmpty():
+        scratch = f"changes_{uuid.uuid4().hex[:12]}"
+        jdbc.create_table(spark, url, scratch, changes.schema, key, properties, compared=["action"])
+        try:
+            jdbc.append(changes, url, scratch, properties)
+            jdbc.execute_all(spark, url, jdbc.merge_sql(table, scratch, STOCK_DATA.names, key), properties)
+        finally:
+            jdbc.execute(spark, url, f"DROP TABLE {scratch}", properties)
+    stored = jdbc.read_by_month(spark, url, table, properties)
+    return stored.join(changes.select(*key, "action"), key, "left").select(
+        *STOCK_DATA.names, F.coalesce("action", F.lit("kept")).alias("action")
+    )
+
+
 def warehouse_lookback(spark: SparkSession, new_bars: DataFrame, url: str, history_table: str,
                        n: int = 20, properties: dict | None = None) -> DataFrame:
     """Each new ticker's ``n`` latest stored rows strictly before its first new
@@ -363,40 +365,93 @@ def daily_run(
 ) -> DataFrame:
     """The daily entry point: ensure tables, land the full-history source, release
     its next month into the raw zone with a ledger entry, then load every pending
-    raw file (the given ones plus released chunks) into the feature table."""
+    raw file (the given ones plus released months) into the feature table."""
     root = warehouse_root.rstrip("/")
     ensure_tables(spark, root)
     landed = land_snapshot(spark, snapshot, landing_path)
     ingest_months(spark, landed, f"{root}/monthly_ingestions", raw_root, run_time, k=1)
-    chunk_rows, chunk_listing = raw_zone_chunks(spark, raw_root)
-    rows = raw_rows.select(*chunk_rows.columns).unionByName(chunk_rows)
-    files = listing.select("file_path", "etag", "header").unionByName(chunk_listing)
+    month_rows, month_listing = pending_month_files(spark, root, raw_root)
     return transform_pending(
-        spark, rows, files, f"{root}/stock_data", f"{root}/processed_files", run_time, f"{root}/quarantine"
+        spark,
+        raw_rows.select(*month_rows.columns).unionByName(month_rows),
+        listing.select("file_path", "etag", "header").unionByName(month_listing),
+        f"{root}/stock_data", f"{root}/processed_files", run_time, f"{root}/quarantine",
     )
 
 
-def raw_zone_chunks(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame]:
-    """Data lines and listing (path, MD5 etag, header) of the CSV chunks under
-    ``raw_root``, paths prefixed with the root's last folder name."""
-    prefix = raw_root.rstrip("/").split("/")[-1]
-    if not store.path_exists(spark, raw_root):
-        rows = spark.createDataFrame(
-            [], "source_file string, line_no int, date_text string, open double, high double, low double, "
-                "close double, volume bigint, ticker string, name string"
-        )
-        return rows, spark.createDataFrame([], "file_path string, etag string, header string")
-    rows = raw_csv.read_raw_files(spark, raw_root).withColumn(
-        "source_file", F.concat(F.lit(prefix + "/"), F.col("source_file"))
-    )
-    headers = raw_csv.raw_headers(spark, raw_root).withColumn(
-        "file_path", F.concat(F.lit(prefix + "/"), F.col("file_path"))
-    )
-    sums = file_checksums(spark, raw_root).select(
-        F.concat(F.lit(prefix + "/"), F.col("file_path")).alias("file_path"), F.col("md5").alias("etag")
+def pending_month_files(spark: SparkSession, warehouse_root: str, raw_root: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines and listing of the released months that the feature table lacks or holds in an older version."""
+    months = store.read_table(spark, f"{warehouse_root}/monthly_ingestions", MONTHLY_INGESTIONS)
+    files = store.read_table(spark, f"{warehouse_root}/processed_files", PROCESSED_FILES)
+    listing = month_files.month_listing(spark, raw_root, ledger.current_entries(months, ["year", "month"]))
+    pending = ledger.with_pending_flag(listing, ledger.current_entries(files, ["file_name"])).where("pending")
+    # One name per calendar month, so that only these months' folders are read.
+    names = [r.file_path for r in pending.select("file_path").collect()]
+    rows = month_files.month_raw_rows(spark, raw_root, [n.removesuffix(".csv") for n in names])
+    return rows, listing.where(F.col("file_path").isin(names))
+
+
+def backfill_history(
+    spark: SparkSession, snapshot: DataFrame, warehouse_root: str, raw_root: str, run_time: dt.datetime | str
+) -> DataFrame:
+    """Release every month of the full-history source that is still due and load them all
+    into the feature table in one run. Returns the table.
+
+    The result equals that of one daily run per month. A second run changes nothing,
+    and one after a stop completes the rest.
+    """
+    root = warehouse_root.rstrip("/")
+    ensure_tables(spark, root)
+    ingest_months(spark, snapshot, f"{root}/monthly_ingestions", raw_root, run_time, k=None)
+    rows, listing = pending_month_files(spark, root, raw_root)
+    return transform_pending(
+        spark, rows, listing, f"{root}/stock_data", f"{root}/processed_files", run_time, f"{root}/quarantine"
     )
-    files = sums.join(headers, "file_path", "left").select("file_path", "etag", "header")
-    # Parsed once and staged, so later plans read Parquet instead of re-parsing text.
-    staged_rows, _ = _stage(spark, rows, "chunk-rows")
-    staged_files, _ = _stage(spark, files, "chunk-files")
-    return staged_rows, staged_files
+
+
+def republish_corrected_months(
+    spark: SparkSession, snapshot: DataFrame, month_log_path: str, raw_root: str, run_time: dt.datetime | str
+) -> DataFrame:
+    """Publish every source month that is new to the month ledger or has changed since,
+    before or after its latest month, and record it.
+
+    Each month is replaced whole; a rerun after a stop publishes the unrecorded ones again.
+    Returns the published rows as the raw zone holds them, with the month's ``status``.
+    """
+    ensure_utc(spark)
+    parsed = parse_snapshot(snapshot)
+    current = ledger.current_entries(store.read_table(spark, month_log_path, MONTHLY_INGESTIONS), ["year", "month"])
+    # Staged, as the selection reads the ledger that is written below.
+    todo, _ = _stage(spark, ledger.pending_months(ledger.month_checksums(parsed), current), "changed-months")
+    if not todo.isEmpty():
+        due = F.broadcast(todo.select("year", "month"))
+        month_files.write_months(parsed.join(due, ["year", "month"], "left_semi"), raw_root)
+        entries = ledger.ledger_entries(todo, ["year", "month"], F.col("checksum"), utc_literal(run_time))
+        store.append(conform(entries, MONTHLY_INGESTIONS), month_log_path)
+    published = month_files.read_months(spark, raw_root)
+    status = F.broadcast(todo.select("year", "month", "status"))
+    return published.join(status, ["year", "month"]).select(*published.columns, "status")
+
+
+def transform_raw_zone(
+    spark: SparkSession,
+    raw_root: str,
+    feature_path: str,
+    ledger_path: str,
+    run_time: dt.datetime | str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Bring the feature table up to date with the CSV files under ``raw_root``.
+
+    Files whose MD5 differs from the file ledger's entry, or that have none, are
+    parsed; all others are only hashed. See :func:`transform_pending` for the rest.
+    """
+    ensure_utc(spark)
+    sums = file_checksums(spark, raw_root).select("file_path", F.col("md5").alias("etag"))
+    current = ledger.current_entries(store.read_table(spark, ledger_path, PROCESSED_FILES), ["file_name"])
+    pending, _ = _stage(spark, ledger.with_pending_flag(sums, current).where("pending"), "pending-files")
+    headers = raw_csv.raw_headers(spark, raw_root, only=pending)
+    listing, _ = _stage(spark, pending.select("file_path", "etag").join(headers, "file_path", "left"), "raw-listing")
+    # Parsed once and staged, so later plans read Parquet instead of text.
+    rows, _ = _stage(spark, raw_csv.read_raw_files(spark, raw_root, only=pending), "raw-rows")
+    return transform_pending(spark, rows, listing, feature_path, ledger_path, run_time, quarantine_path)
