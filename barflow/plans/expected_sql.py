@@ -451,7 +451,7 @@ READ_SNAPSHOT_SQL = LAND_SNAPSHOT_SQL
 
 READ_RAW_FILES_SQL = """SELECT DISTINCT r.source_file, r.line_no, r.date_text, r.open, r.high, r.low, r.close,
        r.volume, r.ticker, r.name
-FROM feed_rows r JOIN feed_files f ON r.source_file = f.file_path WHERE f.header IS NOT NULL"""
+FROM feed_rows r JOIN feed_files f ON r.source_file = f.file_path"""
 
 LIST_RAW_FILES_SQL = """SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, size_bytes
 FROM feed_files WHERE file_path LIKE '%.csv'"""
