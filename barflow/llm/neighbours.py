@@ -3,11 +3,13 @@
 Every distinct vector is a node with a list of near nodes. In each round a node
 gathers the vectors on its list and those of a sample of nodes that list it. Any
 two of them may be neighbours of each other, as they are neighbours of a neighbour.
-They are compared, and each hears of those that beat the worst on its list.
+They are compared, and each hears of those that beat the worst on its list. Rounds
+repeat until hardly any list still changes, so larger tables get more of them.
 
-A search starts from a query's own list or from a sample of nodes. It opens the most
-similar nodes found so far, looks at their neighbours, and repeats. All queries of
-a block advance together, one set of joins per step.
+A search starts from a query's own list. It opens the most similar nodes found so
+far, looks at their neighbours, and repeats until several steps in a row have left the
+query's best nodes as they were. All queries of a block advance together, one set of
+joins per step.
 
 Equal vectors are one node, so a vector repeated a million times costs what a
 single one does. Vectors that are null, zero, or hold a null or non-finite number
@@ -28,10 +30,11 @@ from barflow.session import new_work_dir
 LIST = 32  # near nodes kept per node
 REVERSE = 16  # nodes listing a node that take part in its round
 HEARD = 8  # better neighbours one meeting can report to a node
-ROUNDS = 5
+SETTLED = 0.01  # share of list entries that may be new in the last round
 PROJECTIONS = 3
 CHUNK = 256
-STEPS, OPENED, POOL = 5, 50, 200
+OPENED = 50  # nodes a query opens per step
+PATIENCE = 4  # steps without a better node after which a query is done
 QUERY_BLOCK = 20_000
 NEAR = "node long, near array<long>, likeness array<float>"
 
@@ -153,6 +156,13 @@ def descend(graph: DataFrame, nodes: DataFrame, dtype, seed: int) -> DataFrame:
     return merged(graph.union(news))
 
 
+def share_new(graph: DataFrame, before: DataFrame) -> float:
+    """The share of list entries in ``graph`` that the lists ``before`` did not have."""
+    both = graph.join(before.select("node", F.col("near").alias("old")), "node")
+    new, entries = both.agg(F.sum(F.size(F.array_except("near", "old"))), F.sum(F.size("near"))).first()
+    return new / entries if entries else 0.0
+
+
 def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, dtype, k: int, folder: str) -> DataFrame:
     """(query, node, score): the ``k`` best nodes found for each of a bounded block of (query, vector).
 
@@ -177,20 +187,26 @@ def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, dtype, k: int
     ways = spark.read.parquet(f"{folder}/ways")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     start = spark.createDataFrame([(q, q) for q in place], "query long, node long")
-    opened, seen, found = start, start.withColumn("score", F.lit(1.0)), None
-    for step in range(STEPS):
+    start.write.parquet(f"{folder}/opened-0")
+    start.select("*", F.lit(1.0).alias("score"), F.lit(0).alias("step")).write.parquet(f"{folder}/seen-0")
+    step = 0
+    while True:
+        opened = spark.read.parquet(f"{folder}/opened-{step}")
+        seen = spark.read.parquet(*(f"{folder}/seen-{i}" for i in range(step + 1)))
+        if opened.isEmpty():
+            return seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("rank", "step")
+        step += 1
         near = opened.join(ways, opened["node"] == ways["at"]).select("query", F.explode("near").alias("node")).distinct()
         new = near.join(seen.select("query", "node"), ["query", "node"], "left_anti").join(nodes.select("node", "vector"), "node")
-        new.select("query", "node", "vector").mapInArrow(score, "query long, node long, score double").write.parquet(f"{folder}/{step}")
-        new = spark.read.parquet(f"{folder}/{step}")
-        seen = seen.union(new)
-        pool = seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= POOL).drop("rank")
-        done = opened if found is None else found.union(opened)
-        done.write.parquet(f"{folder}/opened-{step}")
-        found = spark.read.parquet(f"{folder}/opened-{step}")
-        fresh = pool.join(found, ["query", "node"], "left_anti").withColumn("rank", F.row_number().over(best))
-        opened = fresh.where(F.col("rank") <= OPENED).select("query", "node")
-    return seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("rank")
+        scored = new.select("query", "node", "vector").mapInArrow(score, "query long, node long, score double")
+        scored.withColumn("step", F.lit(step)).write.parquet(f"{folder}/seen-{step}")
+        seen = spark.read.parquet(*(f"{folder}/seen-{i}" for i in range(step + 1)))
+        found = spark.read.parquet(*(f"{folder}/opened-{i}" for i in range(step)))
+        marked = seen.join(found.withColumn("opened", F.lit(True)), ["query", "node"], "left").withColumn("rank", F.row_number().over(best))
+        last = F.max(F.when(F.col("rank") <= k, F.col("step"))).over(Window.partitionBy("query"))
+        fresh = marked.withColumn("last", last).where(F.col("opened").isNull() & (F.col("last") > step - PATIENCE))
+        (fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= OPENED).select("query", "node")
+         .write.parquet(f"{folder}/opened-{step}"))
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
@@ -231,8 +247,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     heads = firsts.where("rank = 1").select(F.col("vec_id").alias("node"), "vector")
     nodes = stored(heads.mapInArrow(project, "node long, vector binary, " + ", ".join(f"p{i} double" for i in range(PROJECTIONS))), "nodes")
     graph = stored(first_lists(nodes, dtype), "graph")
-    for i in range(ROUNDS):
-        graph = stored(descend(graph, nodes, dtype, i), f"graph-{i}")
+    changing, number = 1.0, 0
+    while changing > SETTLED:
+        before, graph = graph, stored(descend(graph, nodes, dtype, number), f"graph-{number}")
+        changing, number = share_new(graph, before), number + 1
 
     asked = stored(rows.where(is_query).join(nodes.select("node", "vector"), "vector").select("vec_id", "node"), "asked")
     starts = asked.select(F.col("node").alias("query")).distinct().join(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from barflow.llm.neighbours import nearest
+from barflow.llm.neighbours import nearest, search
+from barflow.session import new_work_dir
 from tests.conftest import spark
 
 
@@ -26,3 +27,14 @@ def test_against_all_pairs(spark):
         alike[i] = -2
         hits += len(set(found[i]) & set(np.lexsort((np.arange(400), -alike.round(12)))[:5].tolist()))
     assert hits >= 0.9 * 5 * 20 and set(found) == set(range(0, 400, 20))
+
+
+def test_search_goes_on_while_it_finds_better_nodes(spark):
+    # The query knows only the far end of a chain of ever nearer nodes.
+    angles = [0.0, *np.linspace(1.5, 0.1, 9)]
+    rows = [(i, np.array([np.cos(a), np.sin(a)], np.float32).tobytes()) for i, a in enumerate(angles)]
+    nodes = spark.createDataFrame(rows, "node long, vector binary")
+    graph = spark.createDataFrame([(i, [i + 1]) for i in range(9)], "node long, near array<long>")
+    query = nodes.where("node = 0").withColumnRenamed("node", "query")
+    found = search(query, graph, nodes, np.float32, 2, new_work_dir(spark, "search"))
+    assert {r.node for r in found.collect()} == {0, 9}
