@@ -27,6 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +148,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, n_words: int, threshold: float)
 
 
 GROUP = ["bucket", "low", "high"]
-MEMBER = "bucket long, low int, high int, band int, doc_id long, component long, n_shingles long, minima binary"
+MEMBER = "bucket long, low int, high int, band int, doc_id long, component long, n_shingles long, minima binary, bands array<long>"
 
 
 def blocks_of_two(members: DataFrame) -> DataFrame:
@@ -178,17 +179,18 @@ class Members:
     def __init__(self, group: pa.Table, threshold: float):
         self.part, self.size = group["component"].to_numpy().copy(), group["n_shingles"].to_numpy()
         self.minima = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint8).reshape(-1, MINIMA)
+        self.bands = pc.list_flatten(group["bands"]).to_numpy().reshape(-1, BANDS)
         self.band, self.threshold = group["band"][0].as_py(), threshold
 
     def partners(self, i: int) -> np.ndarray:
-        """Later members of other components that look like ``i``. A pair counts only in the first band it shares."""
+        """Later members of other components that look like ``i``. A pair counts only in the first bucket it shares."""
         size, part = self.size[i + 1:], self.part[i + 1:]
         near = np.minimum(size, self.size[i]) >= (self.threshold - 1e-9) * np.maximum(size, self.size[i])
         j = i + 1 + np.flatnonzero(near & (part != self.part[i]))
         if len(j):
-            equal = self.minima[j] == self.minima[i]
-            alike = (equal.mean(1) - 1 / 256) / (1 - 1 / 256) >= self.threshold - MARGIN
-            j = j[alike & (equal.reshape(-1, BANDS, ROWS).all(2).argmax(1) == self.band)]
+            j = j[likeness(self.minima[j], self.minima[i]) >= self.threshold - MARGIN]
+            # Whole band values decide, as they do for buckets: top bytes can agree where no bucket is shared.
+            j = j[(self.bands[j] == self.bands[i]).argmax(1) == self.band]
         return j
 
 
@@ -275,7 +277,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -
     whole = members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     whole = whole.withColumn("component", F.coalesce("component", "doc_id"))
     split = whole.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_members = whole.join(split.select("bucket"), "bucket").join(sides, "doc_id")
+    open_members = whole.join(split.select("bucket"), "bucket").join(
+        classes.select("doc_id", "n_shingles", "minima", "bands"), "doc_id")
     open_members = stored(with_partner(open_members, threshold), "open")
     if not open_members.isEmpty():
         more = stored(links_across(open_members, docs, n_words, threshold), "more")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barflow.llm import (chat, contamination, encode, katz, language_id, near_duplicates, packing, pii, token_files,
@@ -88,6 +89,15 @@ def test_components_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), part[i]) for i, s in enumerate(sets)}
 
 
+def test_pair_counts_in_a_bucket_it_shares():
+    # Band 0 agrees in its top bytes only, band 1 in full.
+    bands = [[10 * i + k for i in range(near_duplicates.BANDS)] for k in range(2)]
+    bands[1][1] = bands[0][1]
+    group = pa.table({"component": [1, 2], "n_shingles": [50, 50], "band": [1, 1], "bands": bands,
+                      "minima": [bytes(near_duplicates.MINIMA)] * 2})
+    assert near_duplicates.Members(group, 0.8).partners(0).tolist() == [1]
+
+
 def test_backoff_model_against_dictionaries(spark):
     rng = random.Random(5)
     texts = [words(rng, 40, 12) for _ in range(30)] + [None, "never-seen w1 never-seen", "w1"]
