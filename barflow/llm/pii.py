@@ -5,7 +5,7 @@ everywhere. They and strings in the shape of keys are the seed entities. The one
 or two words before a seed are its patterns. Spark scores the graph of patterns
 and instances in rounds: a pattern is worth the mean worth of everything that
 follows it in the corpus, and an instance that is no seed is worth its best
-pattern. Whatever stands after a trusted pattern and looks like an identifier is
+pattern. Instances found this way bring in the patterns before them. Whatever stands after a trusted pattern and looks like an identifier is
 reported as a ``key``, even if no format covers it.
 
 Offsets count code points. A null text has no spans.
@@ -16,7 +16,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Fa-f])")
 CANDIDATE = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 EDGES = "\"'`.,;:()[]{}<>!?#$%&*|="
 CONTEXT_CHARS = 80
+BITS = 1 << 26
 
 Span = tuple[int, int, str]
 
@@ -130,58 +133,85 @@ def pattern_instances(docs: DataFrame) -> DataFrame:
     return found.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.sum("n").alias("n"))
 
 
-def pattern_totals(docs: DataFrame, patterns: set[str]) -> DataFrame:
-    """How often each of the given patterns occurs in the corpus, whatever follows it."""
-    last = {p.rpartition(" ")[2] for p in patterns}
+def pattern_bits(patterns: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each pattern's CRC-32, in words of 64 bits."""
+    slots = patterns.select((F.crc32(F.col("pattern").cast("binary")) % BITS).alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    found, bits = words.toArrow(), np.zeros(BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint8)
+
+
+def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of the given patterns occurs in the corpus, whatever follows it.
+
+    The last word of every pattern must be a pattern too. A bitmap keeps nearly all
+    other words out of the count, and a join the rest.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pattern_bits(patterns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        bits, counts, known = memoryview(shared.value), Counter(), {}
+
+        def listed(pattern: str) -> bool:
+            slot = crc32(pattern.encode()) % BITS
+            return bool(bits[slot >> 3] >> (slot & 7) & 1)
+
+        def flush() -> pa.RecordBatch:
+            own = {p: n for p, n in counts.items() if listed(p)}
+            return pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array(own.values(), pa.int64())], ["pattern", "total"])
+
         for text in text_column(batches):
             words = text.lower().split()
             for i, word in enumerate(words):
-                if word in last:
+                use = known.get(word)
+                if use is None:
+                    use = known[word] = listed(word)
+                if use:
                     counts[word] += 1
                     if i:
                         counts[f"{words[i - 1]} {word}"] += 1
+            if len(known) > 500_000:
+                known.clear()
             if len(counts) > 500_000:
-                counts = Counter({p: n for p, n in counts.items() if p in patterns})
-        own = {p: n for p, n in counts.items() if p in patterns}
-        if own:
-            yield pa.RecordBatch.from_pydict({"pattern": list(own), "total": pa.array(own.values(), pa.int64())})
+                yield flush()
+                counts.clear()
+        yield flush()
 
-    return docs.select("text").mapInArrow(run, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+    found = docs.select("text").mapInArrow(run, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+    return found.join(patterns.select("pattern"), "pattern", "left_semi")
 
 
-def trusted_patterns(docs: DataFrame, confidence: float = 0.7, min_share: float = 1e-4, min_instances: int = 3,
-                     rounds: int = 3) -> set[str]:
+def trusted_patterns(docs: DataFrame, confidence: float = 0.7, min_instances: int = 3, rounds: int = 3) -> set[str]:
     """Patterns after which at least ``confidence`` of everything is an identifier.
 
-    Only patterns before at least ``min_share`` of all seeds (and ``min_instances``
-    different ones) are scored. As each seed has at most two patterns, there are
-    never more than ``2 / min_share`` of them, however large the corpus is.
+    A pattern is scored from the round on in which ``min_instances`` different
+    identifiers are known to follow it: seeds, or instances that an earlier round
+    found worth ``confidence``. Only the trusted patterns leave the cluster.
     """
     spark = docs.sparkSession
-    path = new_work_dir(spark, "pattern-instances")
-    pattern_instances(docs).write.parquet(path)
-    edges = spark.read.parquet(path)
-    seeds = edges.where("seed")
-    n_seeds = seeds.agg(F.sum("n")).first()[0] or 0
-    frequent = (seeds.groupBy("pattern").agg(F.sum("n").alias("n"), F.count("*").alias("instances"))
-                .where((F.col("n") >= min_share * n_seeds / 2) & (F.col("instances") >= min_instances)))
-    patterns = {r.pattern for r in frequent.select("pattern").collect()}
-    if not patterns:
+    folder = new_work_dir(spark, "patterns")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = stored(pattern_instances(docs), "instances")
+    # No other pattern can ever have enough identifiers after it.
+    patterns = stored(edges.groupBy("pattern").agg(F.count("*").alias("instances"))
+                      .where(F.col("instances") >= min_instances).select("pattern"), "known")
+    if edges.where("seed").isEmpty() or patterns.isEmpty():
         return set()
-    totals_path = new_work_dir(spark, "pattern-totals")
-    pattern_totals(docs, patterns).write.parquet(totals_path)
-    totals = F.broadcast(spark.read.parquet(totals_path))
-    edges = edges.join(totals, "pattern")
+    edges = stored(edges.join(stored(pattern_totals(docs, patterns), "totals"), "pattern"), "edges")
     worth = edges.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("worth"))
-    for _ in range(rounds):
-        scored = (edges.join(worth, "instance").groupBy("pattern")
-                  .agg((F.sum(F.col("n") * F.col("worth")) / F.first("total")).alias("score")))
-        worth = (edges.join(F.broadcast(scored), "pattern").groupBy("instance")
+    for i in range(rounds):
+        scored = stored(edges.join(worth.where("worth > 0"), "instance").groupBy("pattern")
+                        .agg((F.sum(F.col("n") * F.col("worth")) / F.first("total")).alias("score"),
+                             F.count_if(F.col("worth") >= confidence).alias("identifiers"))
+                        .where(F.col("identifiers") >= min_instances), f"scores-{i}")
+        worth = (edges.join(scored, "pattern", "left").groupBy("instance")
                  .agg(F.max(F.greatest(F.col("seed").cast("double"), "score")).alias("worth")))
-    return {r.pattern for r in scored.where(F.col("score") >= confidence).collect()}
+    return {r.pattern for r in scored.where(F.col("score") >= confidence).select("pattern").collect()}
 
 
 def find_spans(text: str, trusted: set[str]) -> list[Span]:

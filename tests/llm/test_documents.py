@@ -143,6 +143,23 @@ def test_patterns_reveal_unseen_identifiers(spark):
     assert [texts[40][s.start:s.end] for s in found[40]] == ["QX-77-1234"]
 
 
+def test_rare_patterns_count_in_a_large_corpus(spark):
+    # Made-up addresses and keys.
+    rng = random.Random(4)
+    texts = [" ".join(f"from 10.{i % 250}.{i // 250}.{k}" for k in range(100)) for i in range(1000)]
+    texts += [f"{words(rng, 9)} vault: {rng.randrange(16**36):036x}f1" for _ in range(4)] + ["the vault: QX-77-1234"]
+    assert "vault:" in pii.trusted_patterns(documents(spark, texts))
+
+
+def test_found_identifiers_bring_in_patterns(spark):
+    # Made-up keys and badge numbers.
+    rng = random.Random(6)
+    texts = [f"{words(rng, 9)} account no: {rng.randrange(16**36):036x}f1 {words(rng, 9)}" for _ in range(40)]
+    texts += [f"account no: QX-77-{i} {words(rng, 5)} badge QX-77-{i}" for i in range(10, 16)] + ["his badge ZK-5-1234"]
+    found = {r.doc_id: r.spans for r in pii.personal_data(documents(spark, texts)).collect()}
+    assert [texts[46][s.start:s.end] for s in found[46]] == ["ZK-5-1234"]
+
+
 @pytest.mark.parametrize("edits", [0, 3])
 def test_benchmark_passage_with_edits(spark, edits):
     rng = random.Random(7)
