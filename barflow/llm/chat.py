@@ -1,8 +1,10 @@
 """Chat records of any known layout as canonical turns, and turns as training text.
 
-A record is a JSON object. The paths of its nested fields are hashed to a
-fingerprint, and the fingerprint selects the mapping that says where roles and
-texts lie. Fields that no mapping uses do not count, so extra columns do no harm.
+A record is a JSON object. Each mapping says where roles and texts lie, and has a
+fingerprint: the hash of the paths it needs. It fits a record whose fields on those
+paths hash to the same. Other fields do not count, so extra columns do no harm, also
+where another mapping knows their names. If several fit, a list of turns goes before
+single fields, then the mapping with more paths.
 
 Formatted text marks each turn as ``<|im_start|>role\\ntext<|im_end|>\\n``. Strings
 in a role or text that a chat template could take for control get one backslash
@@ -16,6 +18,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,8 +57,16 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(layout_paths(layout)): name for name, layout in LAYOUTS.items()}
-KNOWN_PATHS = set().union(*map(layout_paths, LAYOUTS.values()))
+# (name, paths, fingerprint), the mapping to prefer first.
+MAPPINGS = [(name, layout_paths(layout), fingerprint(layout_paths(layout))) for name, layout in
+            sorted(LAYOUTS.items(), key=lambda item: ("each" not in item[1], -len(layout_paths(item[1]))))]
+KNOWN_PATHS = frozenset().union(*map(layout_paths, LAYOUTS.values()))
+
+
+@lru_cache(4096)
+def fitting_layout(paths: frozenset[str]) -> str:
+    """The layout of a record with these known paths."""
+    return next((name for name, own, print_ in MAPPINGS if fingerprint(own & paths) == print_), "unknown")
 
 
 def field_paths(value, prefix: str = "") -> Iterator[str]:
@@ -80,7 +91,7 @@ def record_turns(record: str | None) -> list[tuple[int, str | None, str | None,
         value = json.loads(record or "null")
     except ValueError:
         value = None
-    name = BY_FINGERPRINT.get(fingerprint(KNOWN_PATHS.intersection(field_paths(value))), "unknown")
+    name = fitting_layout(KNOWN_PATHS.intersection(field_paths(value)))
     if name == "unknown":
         return [(0, None, None, name)]
     layout = LAYOUTS[name]

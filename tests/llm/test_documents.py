@@ -217,3 +217,13 @@ def test_chat_layouts_and_escapes(spark):
         formatted, start, end = chat.format_turn(role, tricky)
         assert chat.parse_turn(formatted) == (role, tricky)
         assert chat.restore(formatted[start:end]) == (tricky if role == "assistant" else "")
+
+
+@pytest.mark.parametrize("record, layout, turns", [
+    ('{"instruction": "do", "input": "x", "output": "done", "text": "all"}', "instruction_input", [("user", "do\nx"), ("assistant", "done")]),
+    ('{"prompt": "p", "messages": [{"role": "user", "content": "a"}]}', "messages", [("user", "a")]),
+    ('{"prompt": "p", "completion": "c", "role": "r"}', "prompt_completion", [("user", "p"), ("assistant", "c")]),
+])
+def test_chat_records_with_fields_of_other_layouts(record, layout, turns):
+    # Made-up records.
+    assert chat.record_turns(record) == [(i, *turn, layout) for i, turn in enumerate(turns)]
