@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (chat, contamination, katz, language_id, near_duplicates, neighbours, packing, pii, token_files,
-                         toxicity)
+from barflow.llm import (chat, contamination, katz, language_id, merkle, near_duplicates, neighbours, packing, pii, runs,
+                         token_counts, token_files, toxicity)
 from barflow.llm.encode import read_config
 from barflow.session import new_work_dir
 from barflow.sources.tables import read_table
 
 END_ID = 2
+TOKEN_LIMIT = 2048
 
 
 def fold(key: str, folds: int) -> Column:
@@ -90,3 +91,30 @@ def conversation_texts(spark: SparkSession, turns: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "chat-text")
     chat.format_turns(found, "conv_id", ["turn", "turn_no"]).write.parquet(path)
     return chat.conversation_digests(spark.read.parquet(path), "conv_id")
+
+
+def document_proofs(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Digests that tie every document to the table's root, and whether the text in column ``copy`` still leads there."""
+    received = merkle.row_digest([c if c != "text" else "copy" for c in merkle.LEAF])
+    found = merkle.manifest(docs.withColumn("received", received), ["doc_id", "received"])
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                        merkle.folded("received", "proof").alias("folded_root")
+                        ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Stretches of words that every document repeats three times or more, and digests of them and of the text without."""
+    found = runs.with_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+                        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a model's input."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
+    n_tokens = F.element_at("prefix_tokens", -1).cast("long")
+    return token_counts.with_prefix_counts(docs, read_config(), ["doc_id", "n_bytes"]).select(
+        "doc_id", F.col("n_bytes").cast("long"), n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"))
