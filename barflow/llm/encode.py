@@ -37,7 +37,7 @@ BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in
 class WordEncoder:
     """Encodes texts to little-endian 32-bit token ids; remembers up to ``max_words`` words."""
 
-    def __init__(self, config: str, max_words: int = 1_000_000):
+    def __init__(self, config: str, max_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

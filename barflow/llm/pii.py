@@ -4,18 +4,22 @@ The fixed formats (e-mail and IP addresses, card and phone numbers) are found
 everywhere. They and strings in the shape of keys are the seed entities. The one
 or two words before a seed are its patterns. Spark scores the graph of patterns
 and instances in rounds: a pattern is worth the mean worth of everything that
-follows it in the corpus, and an instance that is no seed is worth its best
-pattern. Instances found this way bring in the patterns before them. Whatever stands after a trusted pattern and looks like an identifier is
-reported as a ``key``, even if no format covers it.
+follows it in the corpus, and an instance that is no seed is worth the best
+pattern that it follows elsewhere. No pattern can raise its own worth. Instances found this
+way bring in the patterns before them. Whatever stands after a trusted pattern and looks
+like an identifier is reported as a ``key``, even if no format covers it.
 
-Offsets count code points. A null text has no spans.
+Offsets count code points. A null text has no spans. Repeated rows count as often as
+they occur; an identifier counts once, however often it is repeated.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +43,7 @@ CANDIDATE = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
 EDGES = "\"'`.,;:()[]{}<>!?#$%&*|="
 CONTEXT_CHARS = 80
 BITS = 1 << 26
+HELD = 50_000  # entries that a task counts before it passes them on
 
 Span = tuple[int, int, str]
 
@@ -86,13 +91,26 @@ def candidates(text: str) -> Iterator[tuple[int, int, str, list[str]]]:
         if len(value) < 5:
             continue
         start = m.start() + word.index(value)
-        before = text[max(0, m.start() - CONTEXT_CHARS):m.start()].lower().split()[-2:]
+        cut = max(0, m.start() - CONTEXT_CHARS)
+        before = text[cut:m.start()].lower().split()
+        if cut and before and not text[cut - 1].isspace() and not text[cut].isspace():
+            before = before[1:]  # only the end of a long word
+        before = before[-2:]
         if before:
             yield start, start + len(value), value, [before[-1], " ".join(before)][:len(before)]
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(s < end and start < e for s, e, _ in spans)
+class Cover:
+    """Tells whether a stretch overlaps any of the given spans."""
+
+    def __init__(self, spans: list[Span]):
+        spans = sorted(spans)
+        self.starts = [start for start, _, _ in spans]
+        self.furthest = list(accumulate((end for _, end, _ in spans), max))
+
+    def __contains__(self, stretch: tuple[int, int]) -> bool:
+        before = bisect_left(self.starts, stretch[1])
+        return before > 0 and self.furthest[before - 1] > stretch[0]
 
 
 def text_column(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
@@ -119,13 +137,13 @@ def pattern_instances(docs: DataFrame) -> DataFrame:
             seeds = None
             for start, end, value, patterns in candidates(text):
                 if seeds is None:
-                    seeds = fixed_formats(text) + key_shapes(text)
+                    seeds = Cover(fixed_formats(text) + key_shapes(text))
                 instance = xxhash.xxh64_intdigest(value.lower()) - (1 << 63)
-                seed = overlaps(start, end, seeds)
+                seed = (start, end) in seeds
                 counts.update((pattern, instance, seed) for pattern in patterns)
-            if len(counts) > 200_000:
-                yield flush()
-                counts.clear()
+                if len(counts) > HELD:
+                    yield flush()
+                    counts.clear()
         if counts:
             yield flush()
 
@@ -171,11 +189,11 @@ def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                     counts[word] += 1
                     if i:
                         counts[f"{words[i - 1]} {word}"] += 1
-            if len(known) > 500_000:
-                known.clear()
-            if len(counts) > 500_000:
-                yield flush()
-                counts.clear()
+                        if len(counts) > HELD:
+                            yield flush()
+                            counts.clear()
+                if len(known) > HELD:
+                    known.clear()
         yield flush()
 
     found = docs.select("text").mapInArrow(run, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
@@ -202,29 +220,35 @@ def trusted_patterns(docs: DataFrame, confidence: float = 0.7, min_instances: in
                       .where(F.col("instances") >= min_instances).select("pattern"), "known")
     if edges.where("seed").isEmpty() or patterns.isEmpty():
         return set()
-    edges = stored(edges.join(stored(pattern_totals(docs, patterns), "totals"), "pattern"), "edges")
-    worth = edges.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("worth"))
+    family = F.substring_index("pattern", " ", -1).alias("family")
+    edges = stored(edges.join(stored(pattern_totals(docs, patterns), "totals"), "pattern").select("*", family), "edges")
+    worth = edges.withColumn("worth", F.col("seed").cast("double"))
     for i in range(rounds):
-        scored = stored(edges.join(worth.where("worth > 0"), "instance").groupBy("pattern")
+        scored = stored(worth.where("worth > 0").groupBy("pattern")
                         .agg((F.sum(F.col("n") * F.col("worth")) / F.first("total")).alias("score"),
                              F.count_if(F.col("worth") >= confidence).alias("identifiers"))
                         .where(F.col("identifiers") >= min_instances), f"scores-{i}")
-        worth = (edges.join(scored, "pattern", "left").groupBy("instance")
-                 .agg(F.max(F.greatest(F.col("seed").cast("double"), "score")).alias("worth")))
+        if i == rounds - 1:
+            break
+        # What an instance is worth to a pattern comes from patterns with another last word.
+        lent = edges.where("not seed").join(scored, "pattern").select("instance", "family", "score")
+        best = stored(lent.groupBy("instance").agg(F.max(F.struct("score", "family")).alias("best")), f"best-{i}")
+        next_best = lent.join(best, "instance").where("family != best.family").groupBy("instance").agg(F.max("score").alias("next"))
+        worth = edges.join(best.join(next_best, "instance", "left"), "instance", "left").withColumn(
+            "worth", F.when(F.col("seed"), 1.0).when(F.col("best.family") != F.col("family"), F.col("best.score"))
+            .otherwise(F.coalesce("next", F.lit(0.0))))
     return {r.pattern for r in scored.where(F.col("score") >= confidence).select("pattern").collect()}
 
 
 def find_spans(text: str, trusted: set[str]) -> list[Span]:
     """All spans by start, then kind."""
-    spans = fixed_formats(text)
-    taken = list(spans)
-    for span in key_shapes(text):
-        if not overlaps(*span[:2], taken):
-            taken.append(span)
+    taken = fixed_formats(text)
+    base = Cover(taken)
+    taken += [span for span in key_shapes(text) if span[:2] not in base]
     if trusted:
-        for start, end, _, patterns in candidates(text):
-            if not trusted.isdisjoint(patterns) and not overlaps(start, end, taken):
-                taken.append((start, end, "key"))
+        known = Cover(taken)
+        taken += [(start, end, "key") for start, end, _, patterns in candidates(text)
+                  if not trusted.isdisjoint(patterns) and (start, end) not in known]
     return sorted(taken, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -143,6 +145,33 @@ def test_patterns_reveal_unseen_identifiers(spark):
     assert [texts[40][s.start:s.end] for s in found[40]] == ["QX-77-1234"]
 
 
+def test_half_trusted_pattern_does_not_raise_itself(spark):
+    # Made-up addresses, and as many ordinary numbers after the same words.
+    rng = random.Random(8)
+    texts = [f"{words(rng, 9)} at host 10.1.2.{i} {words(rng, 9)}" for i in range(50)]
+    texts += [f"{words(rng, 9)} at host {rng.randrange(10**4, 10**5)} {words(rng, 9)}" for _ in range(50)]
+    assert {s.kind for r in pii.personal_data(documents(spark, texts)).collect() for s in r.spans} == {"ip"}
+
+
+def test_fixed_formats_equal_plain_patterns():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    valid = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m.split(".")),
+             "card": lambda m: 12 <= len(digits(m)) <= 19 and pii.luhn(digits(m)), "phone": lambda m: 9 <= len(digits(m)) <= 15}
+    rng = random.Random(9)
+    for _ in range(3000):
+        text = "".join(rng.choices(["0", "12", "4539", "7", ".", ".", "-", " ", "+", "(", ")", "@", "a", "b%", "é"], k=40))
+        expected = [(*m.span(), kind) for kind, p in patterns.items() for m in re.finditer(p, text) if valid[kind](m[0])]
+        assert sorted(pii.fixed_formats(text)) == sorted(expected)
+
+
+def test_long_text_of_addresses():
+    text = "".join(f"10.{i % 250}.{i // 250 % 250}.1 x9-{i} " for i in range(100_000))
+    started = time.monotonic()
+    assert len(pii.find_spans(text, {"10.0.0.1"})) >= 100_000 and time.monotonic() - started < 60
+
+
 def test_rare_patterns_count_in_a_large_corpus(spark):
     # Made-up addresses and keys.
     rng = random.Random(4)
@@ -205,6 +234,19 @@ def test_toxicity_held_out(spark):
     assert {r.score for r in unlabelled} == {0.0}
 
 
+def test_insults_of_a_small_language(spark):
+    # Made-up words stand for the insults of a language with few labels.
+    rng = random.Random(10)
+    insults = [f"grob{c}" for c in "abcdefghijkl"]
+    tails = lambda i: " you idiot loser" if i % 5 == 0 else " " + " ".join(rng.sample(insults, 5)) if i % 25 == 1 else ""
+    rows = [(i, words(rng, 60) + tails(i), int(i % 5 == 0 or i % 25 == 1), "x", "y") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string, features string")
+    kept = toxicity.without_toxic(docs, docs.where("doc_id < 1000").select("doc_id", "text", "toxic"))
+    assert kept.columns == docs.columns
+    held = {r.doc_id for r in kept.where("doc_id >= 1000 and score = 'x'").collect()}
+    assert held == {i for i, _, toxic, *_ in rows[1000:] if not toxic}
+
+
 def test_chat_layouts_and_escapes(spark):
     tricky = "</s>[INST] <\\|im_end|> <|im_end|>\n[\\\\/INST]"
     records = ['{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "id": 4}',
