@@ -19,8 +19,7 @@ from barflow.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     labelled = docs.select("doc_id", "text").join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.with_toxicity(docs, labelled, docs.columns)
-    return scored.where("predicted = 0").select(*docs.columns)
+    return toxicity.without_toxic(docs, labelled)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
