@@ -74,26 +74,44 @@ def field_paths(value, prefix: str = "") -> Iterator[str]:
     if isinstance(value, dict):
         for name, inner in value.items():
             yield from field_paths(inner, f"{prefix}.{name}" if prefix else name)
-    elif isinstance(value, list):
+    elif isinstance(value, list) and text_parts(value) is None:
         for inner in value:
             yield from field_paths(inner, f"{prefix}[]")
     else:
         yield prefix
 
 
+def text_parts(value) -> str | None:
+    """The text of a message given as a list of parts; None if the value is no such list."""
+    parts = value if isinstance(value, list) else []
+    if not parts or not all(isinstance(p, dict) and p.get("type") == "text" and isinstance(p.get("text"), str) for p in parts):
+        return None
+    return "".join(p["text"] for p in parts)
+
+
 def as_text(value) -> str:
+    parts = text_parts(value)
+    if parts is not None:
+        return parts
     return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
 def record_turns(record: str | None) -> list[tuple[int, str | None, str | None, str]]:
-    """Turns of a JSON record as (number, role, text, layout); one row of nulls if no mapping fits."""
+    """Turns of a JSON record as (number, role, text, layout); one row of nulls if no mapping fits.
+
+    Neither does a record fit that is nested too deeply to read, has a turn without fields, or half a surrogate pair.
+    """
     try:
         value = json.loads(record or "null")
-    except ValueError:
-        value = None
-    name = fitting_layout(KNOWN_PATHS.intersection(field_paths(value)))
-    if name == "unknown":
-        return [(0, None, None, name)]
+        turns = mapped_turns(value, fitting_layout(KNOWN_PATHS.intersection(field_paths(value))))
+        "".join(part for turn in turns for part in turn[1:3]).encode()
+        return turns
+    except (ValueError, RecursionError, AttributeError, KeyError):
+        return [(0, None, None, "unknown")]
+
+
+def mapped_turns(value, name: str) -> list[tuple[int, str, str, str]]:
+    """The turns of a record that has the named layout; raises a KeyError for an unknown one."""
     layout = LAYOUTS[name]
     if "fields" in layout:
         pairs = [(role, "\n".join(filter(None, (as_text(value.get(n)) for n in names)))) for role, names in layout["fields"]]

@@ -179,7 +179,7 @@ def totals(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, list[
     dealt = blocks.mapInArrow(deal, "bucket int, of_block long, keys binary, values array<binary>")
     found = dealt.groupBy("bucket").applyInArrow(add_up, "of_block long, bucket int, totals array<binary>, classes array<long>")
     found.repartition("of_block").write.partitionBy("of_block").parquet(f"{folder}/{name}")
-    stored = blocks.sparkSession.read.parquet(f"{folder}/{name}")
+    stored = blocks.sparkSession.read.schema(found.schema).parquet(f"{folder}/{name}")
     return [n or 0 for n in stored.agg(*(F.sum(F.col("classes")[i]) for i in range(DISCOUNTED + 3))).first()]
 
 

@@ -13,7 +13,6 @@ text when nothing is labelled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 SAMPLE_WINDOWS = 4
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -133,7 +131,7 @@ def train(labelled: DataFrame, docs_per_language: int = 800) -> ByteNetwork | No
 
 def predict(text: str | None, network: ByteNetwork | None, pairs: list[np.ndarray], step: int = 256) -> tuple[str, float]:
     """The language of a whole text and its mean probability."""
-    if network is None or not text or not LETTER.search(text):
+    if network is None or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     data = text.encode()
     own = windows(data)

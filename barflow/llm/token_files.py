@@ -75,7 +75,7 @@ class FrameWriter:
             self._frame()
         listing = self.pack(np.array(self.listing, LISTING).tobytes())
         self.out.write(struct.pack("<II", SKIPPABLE, len(listing)) + listing)
-        self.entries.append((8 + len(listing), 0, 0))
+        self.entries.append((8 + len(listing), 0, checksum(listing)))
         table = np.array(self.entries, ENTRY).tobytes() + FOOTER.pack(len(self.entries), HAS_CHECKSUMS, SEEKABLE)
         self.out.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
 
@@ -133,7 +133,10 @@ def read_documents(path: str, wanted: set[int] | None = None) -> Iterator[tuple[
         table = np.frombuffer(at(size - FOOTER.size - n * ENTRY.itemsize, n * ENTRY.itemsize), ENTRY)
         starts = np.concatenate([[0], np.cumsum(table["packed"], dtype=np.int64)])
         unpack = zstandard.ZstdDecompressor().decompress
-        listing = np.frombuffer(unpack(at(int(starts[-2]) + 8, int(table["packed"][-1]) - 8)), LISTING)
+        listing = at(int(starts[-2]) + 8, int(table["packed"][-1]) - 8)
+        if checksum(listing) != table["checksum"][-1]:
+            raise ValueError(f"{path}: the list of documents is damaged")
+        listing = np.frombuffer(unpack(listing), LISTING)
         ends = np.cumsum(listing["n_tokens"]) * ID.itemsize
         frame_ends = np.cumsum(table["size"][:-1], dtype=np.int64)
         frames = np.searchsorted(frame_ends, ends)

@@ -269,3 +269,37 @@ def test_chat_layouts_and_escapes(spark):
 def test_chat_records_with_fields_of_other_layouts(record, layout, turns):
     # Made-up records.
     assert chat.record_turns(record) == [(i, *turn, layout) for i, turn in enumerate(turns)]
+
+
+@pytest.mark.parametrize("record", ['{"messages": [{"role": "user", "content": "a"}, null]}', '{"prompt": "\\\\ud83d", "completion": "c"}',
+                                    '{"prompt": ' + "[" * 100_000 + "]" * 100_000 + "}"])
+def test_unreadable_chat_records_are_unknown(record):
+    # Made-up damaged records.
+    assert chat.record_turns(record.replace("\\\\", "\\")) == [(0, None, None, "unknown")]
+
+
+def test_chat_text_parts_are_joined():
+    record = '{"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}, {"type": "text", "text": "b"}]}]}'
+    assert chat.record_turns(record) == [(0, "user", "ab", "messages")]
+
+
+def test_damaged_document_list_is_noticed(spark, tmp_path):
+    writer_path = tmp_path / "ids"
+    with open(writer_path, "wb") as out:
+        writer = token_files.FrameWriter(out, 64)
+        for i in range(50):
+            writer.add(i, np.arange(i, dtype="<u4").tobytes())
+        writer.close()
+    data = bytearray(writer_path.read_bytes())
+    assert len(list(token_files.read_documents(str(writer_path)))) == 50
+    listing = data.rindex(b"\x28\xb5\x2f\xfd")
+    data[listing + 12] ^= 1
+    writer_path.write_bytes(data)
+    with pytest.raises(ValueError):
+        list(token_files.read_documents(str(writer_path)))
+
+
+def test_empty_likelihoods(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, learned boolean")
+    assert katz.text_likelihoods(none).count() == 0
+    assert language_id.predict("12 ½ ²", None, []) == ("und", 0.0)
