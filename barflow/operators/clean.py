@@ -23,6 +23,8 @@ CANONICAL_COLUMNS = ["date", "open", "high", "low", "close", "volume", "ticker",
 
 # Quarantine reason for a file with no ticker column and no ticker in its name.
 NO_TICKER = "no_ticker"
+# And for one whose header has no date column.
+NO_DATE = "no_date"
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
@@ -98,15 +100,17 @@ def parsed_rows(
 
     ``ticker`` is the row's own value for files whose header has a ticker column,
     and the ticker in the file name otherwise. ``_rejected`` marks rows of files
-    with neither. Nothing is dropped here. ``carry`` names further columns of
+    with neither or without a date column, ``_reason`` says which. Nothing is dropped here. ``carry`` names further columns of
     ``files`` (such as a pending flag) to attach to each row in the same join.
     ``date_formats`` are date patterns accepted besides ISO text.
     """
+    dateless = F.col("header").isNotNull() & ~has_field(F.col("header"), "date")
     info = ticker_sources(files).select(
-        F.col("file_path").alias("_file_path"), "has_column", "name_ticker", *carry
+        F.col("file_path").alias("_file_path"), "has_column", "name_ticker", dateless.alias("_dateless"), *carry
     )
     joined = rows.join(info, rows["source_file"] == info["_file_path"], "left")
     has_col = F.coalesce(F.col("has_column"), F.lit(False))
+    reason = F.when(F.col("_dateless"), NO_DATE).when(~has_col & F.col("name_ticker").isNull(), NO_TICKER)
     return joined.select(
         "source_file",
         "line_no",
@@ -117,7 +121,8 @@ def parsed_rows(
         F.when(has_col, F.col("ticker").cast("string")).otherwise(F.col("name_ticker")).alias("ticker"),
         F.col("name").cast("string").alias("name"),
         has_col.alias("_has_ticker_column"),
-        (~has_col & F.col("name_ticker").isNull()).alias("_rejected"),
+        reason.alias("_reason"),
+        reason.isNotNull().alias("_rejected"),
         *carry,
     )
 
@@ -165,9 +170,14 @@ def with_periods(bars: DataFrame) -> DataFrame:
     return bars.withColumn("year", utc_year(F.col("date"))).withColumn("month", utc_month(F.col("date")))
 
 
-def clean_bars(rows: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Typed, deduplicated bars with UTC dates, tickers, periods and lineage."""
-    bars = with_periods(dedupe(keyed_rows(parsed_rows(rows, files, carry)), carry=carry))
+def clean_bars(rows: DataFrame, files: DataFrame, carry: Sequence[str] = (), by_ticker: bool = False) -> DataFrame:
+    """Typed, deduplicated bars with UTC dates, tickers, periods and lineage.
+
+    ``by_ticker`` brings each ticker's rows together before deduplication, so that windows
+    per ticker need no second shuffle. Use it when no ticker is too large for one task.
+    """
+    keyed = keyed_rows(parsed_rows(rows, files, carry))
+    bars = with_periods(dedupe(keyed.repartition("ticker") if by_ticker else keyed, carry=carry))
     return bars.select(
         "date", "open", "high", "low", "close", "volume", "ticker", "name", "year", "month", "source_file",
         *carry,
@@ -191,13 +201,12 @@ def bar_sizing(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def rejected_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Files rejected whole: rows but no ticker column and no ticker in the name."""
+    """Files rejected whole: rows but no date column, or no ticker column and no ticker in the name."""
     return (
         parsed_rows(rows, files)
         .where(F.col("_rejected"))
-        .groupBy("source_file")
+        .groupBy("source_file", F.col("_reason").alias("reason"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select("source_file", F.lit(NO_TICKER).alias("reason"), "n_rows")
     )
 
 
@@ -210,14 +219,14 @@ def constraint_violations(rows: DataFrame, files: DataFrame) -> DataFrame:
     several rules.
     """
     # One count per key, then one per file: a single pass over the rows.
-    keys = parsed_rows(rows, files).groupBy("source_file", "date", "ticker", "_has_ticker_column", "_rejected").agg(
+    keys = parsed_rows(rows, files).groupBy("source_file", "date", "ticker", "_has_ticker_column", "_reason").agg(
         F.count(F.lit(1)).alias("_n")
     )
     no_date, no_ticker = F.col("date").isNull(), F.col("ticker").isNull()
     counted = {
         "null_date": F.when(no_date, F.col("_n")),
         "null_ticker": F.when(F.col("_has_ticker_column") & no_ticker, F.col("_n")),
-        "no_ticker": F.when(F.col("_rejected"), F.col("_n")),
+        "no_ticker": F.when(F.col("_reason") == NO_TICKER, F.col("_n")),
         "duplicate_key": F.when(~no_date & ~no_ticker, F.col("_n") - 1),
     }
     rules = list(counted)

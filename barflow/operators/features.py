@@ -46,6 +46,7 @@ def add_features(
     sizing: DataFrame | None = None,
     then: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
     then_lookback: int = 0,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """``df`` with prev_close, daily_return, trend_label and the rolling columns.
 
@@ -60,7 +61,7 @@ def add_features(
     it reaches: the halo grows by that much so those rows' features are whole.
     """
     lookback = lookback_rows(ma, vol) + int(then_lookback)
-    frame = blocked_series(df, key, list(order), lookback, block_rows, sizing)
+    frame = blocked_series(df, key, list(order), lookback, block_rows, sizing, hot_keys)
     w = series_window(key, list(order))
     frame = over_series(frame, w, ma, vol, threshold, names)
     if then is not None:

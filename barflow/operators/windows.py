@@ -54,6 +54,13 @@ def _seconds(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000.0)
 
 
+def oversized_keys(series: DataFrame, key: str, block_rows: int | None = None) -> list:
+    """The keys with more rows than a block may hold: at most rows / limit, so safe to bring to the driver."""
+    limit = block_rows_setting(series.sparkSession, block_rows)
+    counts = series.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") > F.lit(limit)).select(key).collect()]
+
+
 def blocked_series(
     df: DataFrame,
     key: str,
@@ -61,6 +68,7 @@ def blocked_series(
     lookback: int,
     block_rows: int | None = None,
     sizing: DataFrame | None = None,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """``df`` plus ``_block`` and ``_halo`` columns, with halo rows appended.
 
@@ -70,18 +78,18 @@ def blocked_series(
 
     ``sizing`` (column ``key``) may be a cheaper frame whose per-series counts
     bound those of ``df`` from above, such as the rows before deduplication;
-    block sizes only affect balance, never values.
+    block sizes only affect balance, never values. ``hot_keys`` are the keys that
+    :func:`oversized_keys` found, if the caller has asked already.
     """
     spark = df.sparkSession
     limit = block_rows_setting(spark, block_rows)
     time_col = order[0]
     lookback = max(int(lookback), 1)
 
-    counts = (sizing if sizing is not None else df).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # At most rows / limit keys: a bounded summary, safe to bring to the driver.
-    # Knowing it up front keeps the common case (no oversized series) a plain
+    # Knowing them up front keeps the common case (no oversized series) a plain
     # window with no extra branches.
-    hot_keys = [r[key] for r in counts.where(F.col("_n") > F.lit(limit)).select(key).collect()]
+    if hot_keys is None:
+        hot_keys = oversized_keys(sizing if sizing is not None else df, key, block_rows)
     if not hot_keys:
         return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False))
 

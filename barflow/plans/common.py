@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barflow.operators import clean, ledger
 from barflow.operators.features import add_features
 from barflow.operators.snapshot import parse_snapshot
+from barflow.operators.windows import oversized_keys
 from barflow.plans.jobs import utc_literal
 from barflow.schemas import FEATURE_COLUMNS
 from barflow.sources import tables
@@ -31,10 +32,11 @@ def features(spark: SparkSession, tables_dir: str, until: str | None = None) ->
     the window."""
     rows = tables.feed_rows(spark, tables_dir)
     files = tables.feed_files(spark, tables_dir)
-    bars = clean.clean_bars(rows, files)
+    hot_keys = oversized_keys(clean.bar_sizing(rows, files), "ticker")
+    bars = clean.clean_bars(rows, files, by_ticker=not hot_keys)
     if until is not None:
         bars = bars.where(F.col("date") < utc_literal(until))
-    return add_features(bars, sizing=clean.bar_sizing(rows, files)).select(*FEATURE_COLUMNS)
+    return add_features(bars, hot_keys=hot_keys).select(*FEATURE_COLUMNS)
 
 
 def parsed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.periods import month_index
 from barflow.operators import clean, ledger
 from barflow.operators.incremental import first_new_rows
 from barflow.operators.features import add_features
 from barflow.operators.refresh import refreshed_months
 from barflow.operators.snapshot import parse_snapshot
 from barflow.schemas import (
+    CLEAN_BARS,
     FEATURE_COLUMNS,
     MONTHLY_INGESTIONS,
     PROCESSED_FILES,
@@ -32,7 +34,7 @@ from barflow.schemas import (
     conform,
 )
 from barflow.session import ensure_utc, new_work_dir
-from barflow.sources import jdbc, month_files, raw_csv, store
+from barflow.sources import jdbc, landed_months, month_files, raw_csv, store
 from barflow.sources.listing import file_checksums
 
 
@@ -200,32 +202,46 @@ def ingest_months(
     raw_root: str,
     run_time: dt.datetime | str,
     k: int | None = 1,
+) -> DataFrame:
+    """Release the next ``k`` months of a full-history source; see :func:`release_months`."""
+    ensure_utc(spark)
+    parsed = parse_snapshot(snapshot)
+    return release_months(spark, parsed, ledger.month_checksums(parsed), month_log_path, raw_root, run_time, k)
+
+
+def release_months(
+    spark: SparkSession,
+    rows: DataFrame,
+    months: DataFrame,
+    month_log_path: str,
+    raw_root: str,
+    run_time: dt.datetime | str,
+    k: int | None = 1,
 ) -> DataFrame:
     """Release the next ``k`` months with data after the ledger's high-water mark
     (all of them when ``k`` is None) into the raw zone, then record them.
 
-    Each month is fingerprinted and skipped when the ledger's current checksum is
-    equal; released months are published before the ledger entry is written.
+    ``months`` has each month's fingerprint; a month is skipped when the ledger's current
+    checksum is equal. Of ``rows`` only the released months are read, if it is partitioned by
+    year and month. They are published before the ledger entry is written.
     Returns the released source rows with their ``round`` (1 = earliest month).
     """
     ensure_utc(spark)
     stamp = utc_literal(run_time)
-    parsed = parse_snapshot(snapshot)
     log = store.read_table(spark, month_log_path, MONTHLY_INGESTIONS)
-    after = ledger.months_after(parsed, log)
-    if k is not None:
-        chosen = ledger.next_months(parsed, log, k)
-    else:
-        # One row per calendar month: a window over a set bounded by the calendar.
-        chosen = after.withColumn("rank", F.row_number().over(Window.orderBy("year", "month")).cast("int"))
-    rows = parsed.join(chosen.select("year", "month", F.col("rank").alias("round")), ["year", "month"])
-    sums = ledger.month_checksums(rows)
-    todo = ledger.pending_months(sums, ledger.current_entries(log, ["year", "month"]))
-    todo, todo_path = _stage(spark, todo.select("year", "month", "checksum"), "release-months")
-    # The result is fixed before the ledger changes, since the selection reads it.
-    released, _ = _stage(spark, rows.join(todo.select("year", "month"), ["year", "month"], "left_semi"),
-                         "released-rows")
-    if not todo.isEmpty():
+    index = month_index(F.col("year"), F.col("month"))
+    after = months.where(index > F.coalesce(ledger.high_water_index(log), F.lit(-1)))
+    # One row per calendar month: a window over a set bounded by the calendar.
+    ranked = after.withColumn("round", F.row_number().over(Window.orderBy("year", "month")).cast("int"))
+    chosen = ranked if k is None else ranked.where(F.col("round") <= k)
+    rounds = chosen.select("year", "month", "round")
+    todo = ledger.pending_months(chosen, ledger.current_entries(log, ["year", "month"])).join(rounds, ["year", "month"])
+    # Fixed before the ledger changes, since the selection reads it.
+    todo, todo_path = _stage(spark, todo.select("year", "month", "round", "checksum"), "release-months")
+    first, last = todo.agg(F.min(index), F.max(index)).first()
+    due = rows.where(index.between(first, last) if first is not None else F.lit(False))
+    released, _ = _stage(spark, due.join(F.broadcast(todo.drop("checksum")), ["year", "month"]), "released-rows")
+    if first is not None:
         write_month_chunks(spark, released, raw_root)
         store.append(
             ledger.ledger_entries(todo, ["year", "month"], F.col("checksum"), stamp).select(
@@ -369,7 +385,8 @@ def daily_run(
     root = warehouse_root.rstrip("/")
     ensure_tables(spark, root)
     landed = land_snapshot(spark, snapshot, landing_path)
-    ingest_months(spark, landed, f"{root}/monthly_ingestions", raw_root, run_time, k=1)
+    rows, months = landed_months.by_month(spark, landed, f"{root}/landed_months")
+    release_months(spark, rows, months, f"{root}/monthly_ingestions", raw_root, run_time, k=1)
     month_rows, month_listing = pending_month_files(spark, root, raw_root)
     return transform_pending(
         spark,
@@ -433,6 +450,54 @@ def republish_corrected_months(
     return published.join(status, ["year", "month"]).select(*published.columns, "status")
 
 
+def load_raw_files(
+    spark: SparkSession,
+    raw_root: str,
+    bars_path: str,
+    ledger_path: str,
+    run_time: dt.datetime | str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Add the clean bars of new and changed CSV files under ``raw_root`` to the table at ``bars_path``; returns what it holds.
+
+    Files without a date column or without any ticker go to the quarantine table and are
+    tried again next time; all others are recorded in the file ledger after the bars are written.
+    Months that hold bars of a changed file are replaced.
+    """
+    ensure_utc(spark)
+    rows, listing = pending_raw_files(spark, raw_root, ledger_path)
+    rejected, _ = _stage(spark, clean.rejected_files(rows, listing), "rejected-files")
+    new, _ = _stage(spark, clean.clean_bars(rows, listing), "new-bars")
+    stored = store.read_table(spark, bars_path, CLEAN_BARS)
+    replaced = listing.select(F.col("file_path").alias("source_file"))
+    # Months that gain or lose bars; at most one row per calendar month.
+    touched = new.select("year", "month").union(stored.join(replaced, "source_file", "left_semi").select("year", "month"))
+    touched, _ = _stage(spark, touched.distinct(), "bar-months")
+    kept = stored.join(F.broadcast(touched), ["year", "month"], "left_semi").join(replaced, "source_file", "left_anti")
+    months = conform(kept, CLEAN_BARS).union(conform(new, CLEAN_BARS)).union(store.emptied_months(touched, CLEAN_BARS))
+    months, _ = _stage(spark, months, "month-bars")
+    if not touched.isEmpty():
+        store.replace_months(months, bars_path)
+    _record_rejects(rejected, quarantine_path, utc_literal(run_time))
+    loaded = listing.join(rejected.select(F.col("source_file").alias("file_path")), "file_path", "left_anti")
+    if not loaded.isEmpty():
+        store.append(_ledger_entries(loaded, utc_literal(run_time)), ledger_path)
+    return store.read_table(spark, bars_path, CLEAN_BARS)
+
+
+def pending_raw_files(spark: SparkSession, raw_root: str, ledger_path: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines and listing of the CSV files under ``raw_root`` whose MD5 differs from the file ledger's entry, or that have none."""
+    sums = file_checksums(spark, raw_root).select("file_path", F.col("md5").alias("etag"))
+    current = ledger.current_entries(store.read_table(spark, ledger_path, PROCESSED_FILES), ["file_name"])
+    pending, _ = _stage(spark, ledger.with_pending_flag(sums, current).where("pending"), "pending-files")
+    layouts, _ = _stage(spark, raw_csv.file_layouts(spark, raw_root, pending), "raw-layouts")
+    listing, _ = _stage(spark, pending.select("file_path", "etag").join(layouts.select("file_path", "header"), "file_path", "left"),
+                        "raw-listing")
+    # Parsed once and staged, so later plans read Parquet instead of text.
+    rows, _ = _stage(spark, raw_csv.read_listed_files(spark, raw_root, layouts), "raw-rows")
+    return rows, listing
+
+
 def transform_raw_zone(
     spark: SparkSession,
     raw_root: str,
@@ -447,11 +512,5 @@ def transform_raw_zone(
     parsed; all others are only hashed. See :func:`transform_pending` for the rest.
     """
     ensure_utc(spark)
-    sums = file_checksums(spark, raw_root).select("file_path", F.col("md5").alias("etag"))
-    current = ledger.current_entries(store.read_table(spark, ledger_path, PROCESSED_FILES), ["file_name"])
-    pending, _ = _stage(spark, ledger.with_pending_flag(sums, current).where("pending"), "pending-files")
-    headers = raw_csv.raw_headers(spark, raw_root, only=pending)
-    listing, _ = _stage(spark, pending.select("file_path", "etag").join(headers, "file_path", "left"), "raw-listing")
-    # Parsed once and staged, so later plans read Parquet instead of text.
-    rows, _ = _stage(spark, raw_csv.read_raw_files(spark, raw_root, only=pending), "raw-rows")
+    rows, listing = pending_raw_files(spark, raw_root, ledger_path)
     return transform_pending(spark, rows, listing, feature_path, ledger_path, run_time, quarantine_path)

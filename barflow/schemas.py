@@ -90,3 +90,5 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
+# The table of clean bars without features.
+CLEAN_BARS = StructType([STOCK_DATA[name] for name in CLEAN_BARS_COLUMNS])

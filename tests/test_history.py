@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.functions.periods import month_index
 from barflow.plans import expected_sql as R
 from barflow.plans import jobs, outputs
 from barflow.schemas import FEATURE_COLUMNS, PROCESSED_FILES
 from barflow.session import new_work_dir
-from barflow.sources import jdbc, month_files, store
+from barflow.sources import jdbc, landed_months, month_files, store
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -48,6 +49,22 @@ def test_backfill_equals_one_run_per_month_and_repeats_safely(spark):
     assert_same_rows(table.toPandas(), whole)
 
 
+def test_a_release_reads_one_month(spark):
+    root = new_work_dir(spark, "t-landed")
+    rows, months = landed_months.by_month(spark, source(spark), f"{root}/landed")
+    assert {(r.month, r.n_rows) for r in months.collect()} == {(1, 5), (2, 3), (4, 4)}
+    nothing = spark.createDataFrame([], SNAPSHOT)
+    for month in (1, 2, 4):
+        rows, months = landed_months.by_month(spark, nothing, f"{root}/landed")
+        released = jobs.release_months(spark, rows, months, f"{root}/log", f"{root}/zone", "2026-01-01")
+        assert {r.month for r in released.collect()} == {month}
+        pruned = rows.where(month_index(F.col("year"), F.col("month")).between(*[month_index(F.lit(2024), F.lit(month))] * 2))
+        assert {r.month for r in pruned.collect()} <= {month}
+        assert "PartitionFilters: []" not in pruned._jdf.queryExecution().executedPlan().toString()
+    assert jobs.release_months(spark, rows, months, f"{root}/log", f"{root}/zone", "2026-01-01").count() == 0
+    assert month_files.read_months(spark, f"{root}/zone").count() == 12
+
+
 def test_backfill_of_an_empty_source(spark):
     root = new_work_dir(spark, "t-backfill")
     assert jobs.backfill_history(spark, spark.createDataFrame([], SNAPSHOT), root, f"{root}/zone", "2026-01-01").count() == 0

@@ -49,3 +49,9 @@ def test_stored_month_reads_prune_partitions(spark):
 def test_no_python_in_plans(spark, fn):
     plan = plan_text(fn(spark, tables_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_deduplication_and_windows_share_one_exchange(spark):
+    """The file attributes are broadcast, so the exchange by ticker is the only shuffle."""
+    found = features.trend_features(spark, tables_dir("sf0.001"))
+    assert plan_text(found).count("Exchange hashpartitioning(ticker") == plan_text(found).count("Exchange hashpartitioning") == 1
