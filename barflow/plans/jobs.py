@@ -287,11 +287,21 @@ WAREHOUSE_COLUMNS = [
 
 def warehouse_append(spark: SparkSession, features: DataFrame, url: str, table: str = "stock_data",
                      properties: dict | None = None) -> DataFrame:
-    """Create the warehouse feature table with its key when absent, append the
-    rows in one write (a repeated key is refused), and read the table back."""
-    jdbc.create_table(spark, url, table, STOCK_DATA, ["date", "ticker", "source_file"], properties)
-    jdbc.append(features.select(*FEATURE_COLUMNS), url, table, properties)
-    return jdbc.read_query(spark, url, f"SELECT * FROM {table}", properties)
+    """Create the warehouse feature table with its key when absent, append the rows, and read the table back.
+
+    The rows go to a table of this run over several connections, and one statement then
+    adds them all. A repeated key is refused, and a failed append leaves the table as it was.
+    """
+    key = ["date", "ticker", "source_file"]
+    jdbc.create_table(spark, url, table, STOCK_DATA, key, properties)
+    scratch = f"appended_{uuid.uuid4().hex[:12]}"
+    jdbc.create_table(spark, url, scratch, STOCK_DATA, key, properties)
+    try:
+        jdbc.append(features.select(*FEATURE_COLUMNS), url, scratch, properties)
+        jdbc.execute_all(spark, url, [jdbc.copy_sql(table, scratch, STOCK_DATA.names)], properties)
+    finally:
+        jdbc.execute(spark, url, f"DROP TABLE {scratch}", properties)
+    return jdbc.read_by_month(spark, url, table, properties)
 
 
 # Numbers closer than this count as equal when stored rows are compared with new ones.

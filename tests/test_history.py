@@ -99,6 +99,17 @@ def test_large_month_is_written_by_several_tasks(spark):
     assert month_files.read_months(spark, root).count() == 200_000
 
 
+def test_failed_append_leaves_the_warehouse_as_it_was(spark):
+    url, root = outputs.embedded_warehouse_url(), new_work_dir(spark, "t-append")
+    rows = jobs.backfill_history(spark, source(spark), root, f"{root}/zone", "2026-01-01 00:00:00")
+    first = jobs.warehouse_append(spark, rows.where("month < 4"), url)
+    before = first.count()
+    assert before == rows.where("month < 4").count()
+    with pytest.raises(Exception):
+        jobs.warehouse_append(spark, rows.where("month > 1").repartition(4), url)
+    assert jdbc.read_by_month(spark, url, "stock_data").count() == before
+
+
 def test_warehouse_merge(spark):
     url = outputs.embedded_warehouse_url()
     root = new_work_dir(spark, "t-warehouse")
