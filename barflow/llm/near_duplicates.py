@@ -11,7 +11,8 @@ explode where thousands are alike, so the search runs in two passes:
 1. Each set is compared with the smallest document of its buckets that looks most
    like it. Groups of copies connect here, at a cost linear in their size.
 2. Where a bucket still holds several components, sets of different components are
-   compared in blocks of bounded size. Only the links found leave a block.
+   compared in blocks of bounded size. Members of the bucket's largest component
+   meet only those outside it. Only the links found leave a block.
 
 Pairs whose minima look alike are always confirmed on the full sets. Links are
 thus exact, and none between different components is skipped.
@@ -152,10 +153,18 @@ MEMBER = "bucket long, low int, high int, band int, doc_id long, component long,
 
 
 def blocks_of_two(members: DataFrame) -> DataFrame:
-    """Cut each bucket into blocks of about ``BLOCK`` members and let every two blocks meet in one group."""
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
-    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    """Cut each bucket into blocks of about ``BLOCK`` members and let the blocks that may hold a new link meet in groups.
+
+    The bucket's largest component, ``top``, has blocks of its own. They meet the blocks
+    of the other members, never each other, so that its members are not repeated for their own sake.
+    """
+    whole, inside = F.col("size") <= BLOCK, F.col("component") == F.col("top.component")
+    n_top = F.when(whole, 0).otherwise(F.ceil(F.col("top.n") / BLOCK)).cast("int")
+    n_rest = F.when(whole, 1).otherwise(F.ceil((F.col("size") - F.col("top.n")) / BLOCK)).cast("int")
+    in_top, place = inside & ~whole, F.xxhash64("doc_id")
+    own = F.when(in_top, F.pmod(place, n_top)).otherwise(n_top + F.pmod(place, n_rest)).cast("int")
+    first = F.when(in_top, n_top).otherwise(0)
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(first, n_top + n_rest - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
 
@@ -276,8 +285,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -
 
     whole = members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     whole = whole.withColumn("component", F.coalesce("component", "doc_id"))
-    split = whole.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_members = whole.join(split.select("bucket"), "bucket").join(
+    parted = whole.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = parted.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+    open_members = whole.join(split.select("bucket", "top"), "bucket").join(
         classes.select("doc_id", "n_shingles", "minima", "bands"), "doc_id")
     open_members = stored(with_partner(open_members, threshold), "open")
     if not open_members.isEmpty():

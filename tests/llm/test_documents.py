@@ -100,6 +100,38 @@ def test_pair_counts_in_a_bucket_it_shares():
     assert near_duplicates.Members(group, 0.8).partners(0).tolist() == [1]
 
 
+def test_a_large_component_is_not_repeated_in_its_bucket(spark):
+    block = near_duplicates.BLOCK
+    n, others = 20 * block, 3
+    members = spark.range(n + others).selectExpr(
+        "id AS doc_id", "1L AS bucket", f"CAST({n + others} AS long) AS size", f"IF(id < {n}, 0L, id) AS component",
+        f"struct(CAST({n} AS long) AS n, 0L AS component) AS top")
+    placed = near_duplicates.blocks_of_two(members).select("doc_id", "low", "high").collect()
+    assert len(placed) <= n + others * 25
+    groups_of = {}
+    for row in placed:
+        groups_of.setdefault(row.doc_id, set()).add((row.low, row.high))
+    for other in range(n, n + others):
+        assert all(groups_of[other] & groups_of[i] for i in range(n + others))
+
+
+def test_links_across_several_blocks(spark, monkeypatch):
+    """With tiny blocks, the components still equal those of one block per bucket."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(60):
+        own = list(words)
+        for k in rng.sample(range(60), rng.choice([0, 1, 2, 3])):
+            own[k] = f"x{i}{k}"
+        texts.append(" ".join(own))
+    docs = documents(spark, texts)
+    expected = {tuple(r) for r in near_duplicates.near_duplicates(docs, n_words=4).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs, n_words=4).collect()} == expected
+    assert 1 < len({r[2] for r in expected}) < len(texts)
+
+
 def test_backoff_model_against_dictionaries(spark):
     rng = random.Random(5)
     texts = [words(rng, 40, 12) for _ in range(30)] + [None, "never-seen w1 never-seen", "w1"]
