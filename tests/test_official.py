@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from barflow.operators import official as operators
+from barflow.operators import peers
 from barflow.plans import bars, official
+from barflow.sources import tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -14,6 +20,9 @@ CASES = {
     "daily": (official.official_daily_series, official.OFFICIAL_DAILY_SERIES_SQL),
     "monthly": (official.monthly_price_bars, official.MONTHLY_PRICE_BARS_SQL),
     "beta": (official.benchmark_beta, official.BENCHMARK_BETA_SQL),
+    "portfolio": (official.trend_portfolio, official.TREND_PORTFOLIO_SQL),
+    "drawdowns": (official.price_drawdowns, official.PRICE_DRAWDOWNS_SQL),
+    "peers": (official.closest_peers, official.CLOSEST_PEERS_SQL),
 }
 
 
@@ -25,6 +34,40 @@ def test_matches_sql(spark, name, folder):
     assert_same_rows(query(spark, d).toPandas(), duck(d).execute(sql).df())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restated_days_are_those_that_differ_between_two_series(spark, folder):
+    d, known_at = tables_dir(folder), "2025-07-01 00:00:00"
+    rows, files = tables.feed_rows(spark, d), tables.feed_files(spark, d)
+    early = files.where(F.col("received_at") <= known_at)
+    own = rows.join(early.selectExpr("file_path AS source_file"), "source_file", "left_semi")
+    sides = [operators.daily_series(*s).toPandas().set_index(["ticker", "trade_date"]) for s in ((own, early), (rows, files))]
+    then, now = sides[0], sides[1].loc[sides[0].index]
+    changed = then.trend_label != now.trend_label
+    for c in ["close", "daily_return", "ma10", "ma20", "volatility_10d"]:
+        changed |= ~(((then[c] - now[c]).abs() < 1e-6) | (then[c].isna() & now[c].isna()))
+    found = official.restated_features(spark, d, known_at).toPandas().set_index(["ticker", "trade_date"])
+    assert set(found.index) == set(then[changed].index) and found.index.is_unique
+    for c in ["close", "ma20"]:
+        assert ((found[f"{c}_then"] - then.loc[found.index, c]).abs().fillna(0) < 1e-6).all()
+        assert ((found[f"{c}_now"] - now.loc[found.index, c]).abs().fillna(0) < 1e-6).all()
+    assert official.restated_features(spark, d, "2100-01-01 00:00:00").isEmpty()
+
+
+def test_peers_across_blocks_and_flat_returns(spark, monkeypatch):
+    """Made-up returns: blocks of two tickers find what one block finds, and a ticker that never moves has no peers."""
+    rng, start = random.Random(3), dt.date(2024, 1, 1)
+    market = [rng.gauss(0, 1) for _ in range(80)]
+    rows = [(f"T{t}", start + dt.timedelta(i), 10.0, 0.1 if t == 0 else market[i] + t * rng.gauss(0, 1))
+            for t in range(8) for i in range(80) if t != 7 or i < 50]
+    daily = spark.createDataFrame(rows, "ticker string, trade_date date, close double, daily_return double")
+    whole = sorted(map(tuple, peers.closest_peers(daily).collect()))
+    monkeypatch.setattr(peers, "BLOCK_TICKERS", 2)
+    monkeypatch.setattr(peers, "CHUNK_DAYS", 7)
+    assert sorted(map(tuple, peers.closest_peers(daily).collect())) == whole
+    assert {r[0] for r in whole} == {f"T{t}" for t in range(1, 7)} and len(whole) == 30
+    assert peers.closest_peers(daily.limit(0)).isEmpty()
+
+
 def trades_one_by_one(rows):
     """The trades of one ticker's rows, taken in order."""
     entry, out = None, []
