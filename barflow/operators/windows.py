@@ -8,11 +8,11 @@ rows. :func:`blocked_series` therefore splits every series that is larger than
 rows of the same series that immediately precede the block. A frame of at most
 ``lookback`` preceding rows then sees exactly the rows it would see over the
 whole series, so values computed per (key, block) equal those of the plain
-window, while no task holds more than about ``block_rows`` rows plus the halo.
+window. A block holds at most ``block_rows`` rows, those of one more point in time and the halo.
 
 How the pieces scale:
 
-* per-series statistics are a grouped aggregate, combined map-side;
+* blocks are cut by row counts per series and point in time, combined map-side;
 * the list of oversized series has at most ``rows / block_rows`` entries; it is
   collected (that is its size bound) and broadcast, and when it is empty the
   plan is a plain window with no extra branch;
@@ -50,8 +50,8 @@ def block_rows_setting(spark: SparkSession, block_rows: int | None = None) -> in
     return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000.0)
+def _micros(time_col: str) -> Column:
+    return F.unix_micros(F.col(time_col).cast("timestamp"))
 
 
 def oversized_keys(series: DataFrame, key: str, block_rows: int | None = None) -> list:
@@ -104,26 +104,23 @@ def blocked_series(
             f"SELECT * FROM {{df}} WHERE `{key}` IN (SELECT `{key}` FROM {{keys}})", df=frame, keys=F.broadcast(keys)
         )
 
-    span = _seconds(F.col("_t1")) - _seconds(F.col("_t0")) + F.lit(86400.0)
-    spans = only_hot(df).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1")
-    )
-    sized = spans.select(
-        key,
-        F.col("_t0"),
-        F.greatest(F.lit(1.0), F.floor(span * F.lit(float(limit)) / F.col("_n"))).alias("_width"),
-    )
+    # Blocks start where the rows before reach the next multiple of the limit, so they
+    # are even however the dates of a series are spread.
+    per_time = only_hot(df).groupBy(key, _micros(time_col).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / F.lit(limit))
+    starts = per_time.withColumn("_b", number).groupBy(key, "_b").agg(F.min("_t").alias("_t"))
+    sized = starts.groupBy(key).agg(F.collect_list("_t").alias("_starts"))
     hot = spark.createDataFrame(sized.collect(), sized.schema)
 
-    block_of = F.coalesce(
-        F.floor((_seconds(F.col(time_col)) - _seconds(F.col("_t0"))) / F.col("_width")), F.lit(0)
-    ).cast("long")
+    started = F.size(F.filter("_starts", lambda t: t <= _micros(time_col)))
+    block_of = F.when(F.col("_starts").isNotNull(), started - 1).otherwise(0).cast("long")
 
     tagged = df.join(F.broadcast(hot), key, "left")
-    body = tagged.withColumn(BLOCK, block_of).drop("_t0", "_width").withColumn(HALO, F.lit(False))
+    body = tagged.withColumn(BLOCK, block_of).drop("_starts").withColumn(HALO, F.lit(False))
 
     hot_rows = only_hot(df).join(F.broadcast(hot), key)
-    hot_rows = hot_rows.withColumn(BLOCK, block_of).drop("_t0", "_width")
+    hot_rows = hot_rows.withColumn(BLOCK, block_of).drop("_starts")
 
     # The last `lookback` rows of every block (a partial top-k before the shuffle).
     last_first = Window.partitionBy(key, BLOCK).orderBy(*[F.col(c).desc() for c in order])

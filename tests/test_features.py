@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.features import add_features, trend_features_custom
+from barflow.operators.windows import blocked_series
 from barflow.schemas import FEATURE_COLUMNS
 
 SCHEMA = "ticker string, date timestamp, source_file string, close double"
@@ -89,6 +90,18 @@ def test_blocked_windows_equal_plain(spark, block_rows):
     assert plain.exceptAll(blocked).count() == 0
 
 
+def test_blocks_are_even_where_dates_are_crowded(spark):
+    """One bar a year for a century, then one a minute: no block exceeds twice its limit."""
+    old = spark.range(100).selectExpr("timestamp_seconds(-3000000000 + id * 31536000) AS date")
+    new = spark.range(2000).selectExpr("timestamp_seconds(1700000000 + id * 60) AS date")
+    bars = old.union(new).selectExpr("'HOT' AS ticker", "date", "'a.csv' AS source_file").union(
+        spark.sql("SELECT 'COLD', timestamp_seconds(0), 'a.csv'"))
+    blocks = blocked_series(bars, "ticker", ["date", "source_file"], 5, block_rows=100).where("NOT _halo")
+    sizes = {(r.ticker, r._block): r["count"] for r in blocks.groupBy("ticker", "_block").count().collect()}
+    assert sum(sizes.values()) == 2101 and max(sizes.values()) <= 200 and len(sizes) <= 23
+    assert sizes["COLD", 0] == 1
+
+
 def test_custom_parameters_default_equal_flagship(spark):
     bars = _bars(spark, _series(200, 40))
     flagship = add_features(bars).select(
