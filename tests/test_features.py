@@ -147,3 +147,9 @@ def test_blocked_queries_equal_plain_on_tables(spark, query):
         spark.conf.unset(BLOCK_ROWS_CONF)
     assert len(blocked_rows) == len(plain_rows)
     assert set(map(tuple, blocked_rows)) == set(map(tuple, plain_rows))
+
+
+def test_no_block_of_a_long_series_is_large_by_default(spark):
+    series = spark.range(1_200_000).select(F.lit("A").alias("ticker"), F.timestamp_seconds("id").alias("date"))
+    sizes = blocked_series(series, "ticker", ["date"], 20).groupBy("_block").count().collect()
+    assert len(sizes) == 3 and max(r["count"] for r in sizes) <= 500_020
