@@ -8,7 +8,7 @@ from barflow.operators.ledger import month_checksums
 from barflow.plans import bars, jobs, months, outputs
 from barflow.schemas import PROCESSED_FILES, QUARANTINE
 from barflow.sources import store, tables
-from barflow.sources.listing import file_checksums
+from barflow.sources.listing import file_checksums, list_raw_files
 from tests.conftest import tables_dir
 
 
@@ -50,3 +50,20 @@ def test_file_checksum_is_the_md5_of_the_bytes(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     found = {r.file_path: r.md5 for r in file_checksums(spark, str(tmp_path)).collect()}
     assert found == {name: hashlib.md5(content).hexdigest() for name, content in contents.items()}
+
+
+def test_files_with_hidden_names_are_fingerprinted(spark, tmp_path):
+    (tmp_path / "_late.csv").write_bytes(b"Date,Close\n")
+    assert [r.md5 for r in file_checksums(spark, str(tmp_path)).collect()] == [hashlib.md5(b"Date,Close\n").hexdigest()]
+
+
+def test_tasks_list_the_raw_zone(spark, tmp_path):
+    for name in ["top.csv", "a/b/c/deep.csv", "a/empty.csv", "a/other.CSV"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else "x")
+    found = list_raw_files(spark, str(tmp_path))
+    assert {(r.file_path, r.file_name, r.size_bytes) for r in found.collect()} == {
+        ("top.csv", "top.csv", 1), ("a/b/c/deep.csv", "deep.csv", 1), ("a/empty.csv", "empty.csv", 0)}
+    assert found.where("modified_at IS NULL").isEmpty()
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
+    assert list_raw_files(spark, str(tmp_path / "missing")).isEmpty()
