@@ -1,15 +1,15 @@
-"""Nearest vectors by cosine: a neighbour graph from NN-descent, searched greedily.
+"""Nearest vectors by cosine: neighbour graphs from NN-descent, searched greedily.
 
-Every distinct vector is a node with a list of near nodes. In each round a node
-gathers the vectors on its list and those of a sample of nodes that list it. Any
-two of them may be neighbours of each other, as they are neighbours of a neighbour.
-They are compared, and each hears of those that beat the worst on its list. Rounds
-repeat until hardly any list still changes, so larger tables get more of them.
+Every distinct vector is a node. Nodes are dealt by the hash of their id into blocks of about
+``BLOCK``, and one task builds the graph of a block: each node has a list of near nodes,
+first from leaves of random projection trees. In each round a node is compared with
+the neighbours of its neighbours, and the best stay on its list. Rounds repeat until few
+entries are new.
 
-A search starts from a query's own list. It opens the most similar nodes found so
-far, looks at their neighbours, and repeats until several steps in a row have left the
-query's best nodes as they were. All queries of a block advance together, one set of
-joins per step.
+A search starts from the query's own node and the best of some others. It opens the most similar nodes found so far,
+looks at their neighbours, and ends when all of the best ``BEAM`` are opened. Every query
+searches every block, and the best of all blocks are its answer. So blocks keep their
+size and the share of true neighbours found does not fall as the table grows.
 
 Equal vectors are one node, so a vector repeated a million times costs what a
 single one does. Vectors that are null, zero, or hold a null or non-finite number
@@ -22,21 +22,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.session import new_work_dir
 
+BLOCK = 25_000
 LIST = 32  # near nodes kept per node
-REVERSE = 16  # nodes listing a node that take part in its round
-HEARD = 8  # better neighbours one meeting can report to a node
-SETTLED = 0.01  # share of list entries that may be new in the last round
-PROJECTIONS = 3
-CHUNK = 256
-OPENED = 50  # nodes a query opens per step
-PATIENCE = 4  # steps without a better node after which a query is done
-QUERY_BLOCK = 20_000
-NEAR = "node long, near array<long>, likeness array<float>"
+REVERSE = 16  # nodes listing a node that count as its neighbours, too
+SETTLED = 0.15  # share of list entries that may be new in the last round
+TREES = 4
+LEAF = 256
+OPENED = 16  # nodes opened at once
+BEAM = 400
+ENTRIES = 1000  # nodes of a block that a query is compared with at first
+QUERY_PART = 20_000  # queries that one task holds
+FLOATS = 1 << 23  # vector components gathered at once
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,168 +46,180 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def matrix(column: pa.Array, dtype) -> np.ndarray:
+def matrix(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
 
 
-def near_batch(nodes, lists: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(nodes, pa.int64()), pa.array([i for i, _ in lists], pa.list_(pa.int64())),
-         pa.array([s for _, s in lists], pa.list_(pa.float32()))], ["node", "near", "likeness"])
+def packed(alike: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Similarity and place of a node in one number each, so that sorting numbers ranks nodes. The last bit is a free mark."""
+    return ((np.clip(alike, -1, 1) + 1) * (1 << 24)).astype(np.int64) << 33 | places.astype(np.int64) << 1
 
 
-def best_of(alike: np.ndarray, ids: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per row of similarities the ``n`` best ids with theirs; those at -inf are left out."""
-    n = min(n, alike.shape[1])
-    order = np.argpartition(-alike, n - 1, axis=1)[:, :n]
-    for row, best in zip(alike, order):
-        best = best[row[best] > -np.inf]
-        yield ids[best], row[best]
+def places(keys: np.ndarray) -> np.ndarray:
+    return keys >> 1 & 0xFFFFFFFF
 
 
-def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of whole runs of equal keys, each about a batch long."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        keys = held[key].to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut:
-            yield held.slice(0, cut).combine_chunks()
-            held = held.slice(cut)
-    if held is not None:
-        yield held.combine_chunks()
+def best(keys: np.ndarray, n: int) -> np.ndarray:
+    """Per row the ``n`` greatest distinct keys, marked ones before their unmarked copies; -1 fills up."""
+    keys = -np.sort(-keys, axis=1)
+    keys[:, 1:][keys[:, 1:] >> 1 == keys[:, :-1] >> 1] = -1
+    return -np.sort(-keys, axis=1)[:, :n]
 
 
-def bounds(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-    return zip(cuts, cuts[1:])
+def compared(own: np.ndarray, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Packed similarity of each row of ``own`` with the vectors at its row of ``others``."""
+    return packed(np.matmul(vectors[others], own[:, :, None])[:, :, 0], others)
 
 
-def merged(lists: DataFrame) -> DataFrame:
-    """One list per node from several: its best ``LIST`` distinct neighbours."""
+def first_lists(vectors: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Lists to start from: the best among nodes that share a leaf of some random projection tree."""
+    n = len(vectors)
+    lists = np.full((n, LIST), -1)
+    depth = max(0, int(np.ceil(np.log2(n / LEAF))))
+    for _ in range(TREES):
+        order = np.arange(n)
+        for level in range(depth):
+            along = vectors @ rng.normal(size=vectors.shape[1]).astype(np.float32)
+            order = order[np.lexsort((along[order], (np.arange(n) << level) // n))]
+        for leaf in np.array_split(order, 1 << depth):
+            keys = packed(vectors[leaf] @ vectors[leaf].T, np.broadcast_to(leaf, (len(leaf), len(leaf))))
+            np.fill_diagonal(keys, -1)
+            lists[leaf] = best(np.concatenate([lists[leaf], -np.sort(-keys, axis=1)[:, :LIST]], axis=1), LIST)
+    return lists
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "node"):
-            nodes = table["node"].to_numpy()
-            near, alike = table["near"].to_pylist(), table["likeness"].to_pylist()
-            out, kept = [], []
-            for a, b in bounds(nodes):
-                ids, first = np.unique(np.concatenate([np.array(n, np.int64) for n in near[a:b]]), return_index=True)
-                values = np.concatenate([np.array(s, np.float32) for s in alike[a:b]])[first]
-                best = np.lexsort((ids, -values))[:LIST]
-                out.append(nodes[a])
-                kept.append((ids[best], values[best]))
-            yield near_batch(out, kept)
 
-    return lists.repartition("node").sortWithinPartitions("node").mapInArrow(run, NEAR)
+def neighbours(near: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Per node those on its list and up to ``REVERSE`` of those that list it; the node itself fills up.
 
-
-def first_lists(nodes: DataFrame, dtype) -> DataFrame:
-    """Lists to start from: the best among nodes that lie side by side in some random projection."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), CHUNK):
-                part = batch.slice(at, CHUNK)
-                vectors, ids = unit(matrix(part["vector"], dtype).astype(np.float32)), part["node"].to_numpy()
-                alike = vectors @ vectors.T
-                np.fill_diagonal(alike, -np.inf)
-                yield near_batch(ids, list(best_of(alike, ids, LIST // 2)))
-
-    lists = [nodes.repartitionByRange(f"p{i}").sortWithinPartitions(f"p{i}").select("node", "vector").mapInArrow(run, NEAR)
-             for i in range(PROJECTIONS)]
-    return merged(lists[0].union(lists[1]).union(lists[2]))
-
-
-def adjacent(graph: DataFrame, seed: int) -> DataFrame:
-    """(at, node): the nodes on each node's list, and up to ``REVERSE`` of those that list it."""
-    listed = graph.select(F.col("node").alias("at"), F.explode("near").alias("node"))
-    order = Window.partitionBy("at").orderBy(F.xxhash64("node", F.lit(seed)), "node")
-    listing = listed.select(F.col("node").alias("at"), F.col("at").alias("node"))
-    sampled = listing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REVERSE).drop("rank")
-    return listed.union(sampled)
-
-
-def descend(graph: DataFrame, nodes: DataFrame, dtype, seed: int) -> DataFrame:
-    """One round: neighbours of a common neighbour are compared with each other."""
-    worst = F.when(F.size("likeness") >= LIST, F.element_at("likeness", -1)).otherwise(F.lit(-2.0)).cast("float")
-    known = nodes.select("node", "vector").join(graph.select("node", worst.alias("worst")), "node")
-    meeting = adjacent(graph, seed).union(nodes.select("node", "node")).join(known, "node")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "at"):
-            at, ids, worst = (table[c].to_numpy() for c in ("at", "node", "worst"))
-            vectors = unit(matrix(table["vector"], dtype).astype(np.float32))
-            nodes, heard = [], []
-            for a, b in bounds(at):
-                own, first = np.unique(ids[a:b], return_index=True)
-                alike = vectors[a + first] @ vectors[a + first].T
-                np.fill_diagonal(alike, -np.inf)
-                alike[alike <= worst[a + first][:, None]] = -np.inf
-                for node, news in zip(own, best_of(alike, own, HEARD)):
-                    if len(news[0]):
-                        nodes.append(node)
-                        heard.append(news)
-            if nodes:
-                yield near_batch(nodes, heard)
-
-    news = meeting.repartition("at").sortWithinPartitions("at").select("at", "node", "vector", "worst").mapInArrow(run, NEAR)
-    return merged(graph.union(news))
-
-
-def share_new(graph: DataFrame, before: DataFrame) -> float:
-    """The share of list entries in ``graph`` that the lists ``before`` did not have."""
-    both = graph.join(before.select("node", F.col("near").alias("old")), "node")
-    new, entries = both.agg(F.sum(F.size(F.array_except("near", "old"))), F.sum(F.size("near"))).first()
-    return new / entries if entries else 0.0
+    ``near`` holds places of nodes, or -1.
+    """
+    n = len(near)
+    own = np.arange(n)[:, None]
+    at, column = np.nonzero(near >= 0)
+    mixed = rng.permutation(len(at))
+    at, listed = at[mixed], near[at, column][mixed]
+    order = np.argsort(listed, kind="stable")
+    at, listed = at[order], listed[order]
+    rank = np.arange(len(at)) - np.searchsorted(listed, listed)
+    kept = rank < REVERSE
+    listing = np.repeat(own, REVERSE, axis=1)
+    listing[listed[kept], rank[kept]] = at[kept]
+    return np.concatenate([np.where(near >= 0, near, own), listing], axis=1).astype(np.int32)
+
+
+def descend(vectors: np.ndarray, lists: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float]:
+    """One round: each node meets neighbours of its neighbours. Also returns the share of new list entries."""
+    around = neighbours(np.where(lists >= 0, places(lists), -1), rng)
+    step = max(1, FLOATS // (OPENED * around.shape[1] * vectors.shape[1]))
+    out = np.empty_like(lists)
+    for at in range(0, len(lists), step):
+        some = slice(at, at + step)
+        met = around[around[some, rng.permutation(around.shape[1])[:OPENED]]].reshape(len(lists[some]), -1)
+        keys = compared(vectors[some], vectors, met)
+        keys[met == np.arange(len(lists))[some, None]] = -1
+        known = np.where(lists[some] >= 0, lists[some] | 1, -1)
+        out[some] = best(np.concatenate([known, keys], axis=1), LIST)
+    return out, float(np.mean(out & 1 == 0))
+
+
+def near_lists(vectors: np.ndarray) -> np.ndarray:
+    """The places of each vector's near ones, or -1."""
+    rng = np.random.default_rng(7)
+    lists, new = first_lists(vectors, rng), 1.0
+    while new > SETTLED:
+        lists, new = descend(vectors, lists, rng)
+    return np.where(lists >= 0, places(lists), -1)
+
+
+def found_nodes(wanted: np.ndarray, start: np.ndarray, vectors: np.ndarray, around: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Packed best nodes of each wanted vector; ``start`` is the place of its own node, or -1."""
+    entries = rng.permutation(len(vectors))[:ENTRIES]
+    keys = packed(wanted @ vectors[entries].T, np.broadcast_to(entries, (len(wanted), len(entries))))
+    own = np.where(start >= 0, packed(np.ones(len(start)), start), -1)
+    beams = np.full((len(wanted), BEAM), -1)
+    first = best(np.concatenate([own[:, None], keys], axis=1), LIST)
+    beams[:, :first.shape[1]] = first
+    active = np.arange(len(wanted))
+    while len(active):
+        beam = beams[active]
+        closed = (beam < 0) | (beam & 1 == 1)
+        # Nodes still to open come first, in order of similarity.
+        chosen = np.argsort(closed, axis=1, kind="stable")[:, :OPENED]
+        going = ~np.take_along_axis(closed, chosen[:, :1], axis=1)[:, 0]
+        active, beam, chosen = active[going], beam[going], chosen[going]
+        opened = np.take_along_axis(beam, chosen, axis=1)
+        # Where fewer are left, the first one stands in for the rest.
+        opened = np.where((opened < 0) | (opened & 1 == 1), opened[:, :1], opened)
+        met = around[places(opened)].reshape(len(active), around.shape[1] * opened.shape[1])
+        beams[active] = best(np.concatenate([beam, opened | 1, compared(wanted[active], vectors, met)], axis=1), BEAM)
+    return beams
+
+
+def block_of(node: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(n_blocks)).cast("int")
+
+
+def build_graph(nodes: DataFrame, dtype) -> DataFrame:
+    """(node, near): the near nodes of every one of (node, vector) among those of its block."""
+    n_blocks = -(-nodes.count() // BLOCK) or 1
+
+    def build(group: pa.Table) -> pa.Table:
+        ids = group["node"].to_numpy()
+        near = near_lists(unit(matrix(group["vector"], dtype).astype(np.float32)))
+        return pa.table({"node": group["node"], "near": pa.array([ids[row[row >= 0]] for row in near], pa.list_(pa.int64()))})
+
+    dealt = nodes.select("node", "vector", block_of("node", n_blocks).alias("block")).repartition(4 * n_blocks, "block")
+    return dealt.groupBy("block").applyInArrow(build, "node long, near array<long>")
 
 
 def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, dtype, k: int, folder: str) -> DataFrame:
-    """(query, node, score): the ``k`` best nodes found for each of a bounded block of (query, vector).
+    """(query, node, score): the ``k`` best nodes found for each of (query, vector), stored under ``folder``.
 
-    ``query`` is a node of the graph; its own list is where the search starts.
+    ``query`` is a node of the graph, and its own best node.
     """
-    spark = queries.sparkSession
-    rows = queries.collect()
-    place = {r.query: i for i, r in enumerate(rows)}
-    wanted = unit(np.frombuffer(b"".join(bytes(r.vector) for r in rows), dtype).reshape(len(rows), -1).astype(np.float64))
-    shared = spark.sparkContext.broadcast((place, wanted))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, wanted = shared.value
-        for batch in batches:
-            if len(batch):
-                own = wanted[[place[q] for q in batch["query"].to_pylist()]]
-                alike = np.einsum("ij,ij->i", own, unit(matrix(batch["vector"], dtype).astype(np.float64)))
-                yield pa.RecordBatch.from_arrays([batch["query"], batch["node"], pa.array(alike)], ["query", "node", "score"])
-
-    ways = adjacent(graph, 0).groupBy("at").agg(F.collect_set("node").alias("near"))
-    ways.write.parquet(f"{folder}/ways")
-    ways = spark.read.parquet(f"{folder}/ways")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    start = spark.createDataFrame([(q, q) for q in place], "query long, node long")
-    start.write.parquet(f"{folder}/opened-0")
-    start.select("*", F.lit(1.0).alias("score"), F.lit(0).alias("step")).write.parquet(f"{folder}/seen-0")
-    step = 0
-    while True:
-        opened = spark.read.parquet(f"{folder}/opened-{step}")
-        seen = spark.read.parquet(*(f"{folder}/seen-{i}" for i in range(step + 1)))
-        if opened.isEmpty():
-            return seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("rank", "step")
-        step += 1
-        near = opened.join(ways, opened["node"] == ways["at"]).select("query", F.explode("near").alias("node")).distinct()
-        new = near.join(seen.select("query", "node"), ["query", "node"], "left_anti").join(nodes.select("node", "vector"), "node")
-        scored = new.select("query", "node", "vector").mapInArrow(score, "query long, node long, score double")
-        scored.withColumn("step", F.lit(step)).write.parquet(f"{folder}/seen-{step}")
-        seen = spark.read.parquet(*(f"{folder}/seen-{i}" for i in range(step + 1)))
-        found = spark.read.parquet(*(f"{folder}/opened-{i}" for i in range(step)))
-        marked = seen.join(found.withColumn("opened", F.lit(True)), ["query", "node"], "left").withColumn("rank", F.row_number().over(best))
-        last = F.max(F.when(F.col("rank") <= k, F.col("step"))).over(Window.partitionBy("query"))
-        fresh = marked.withColumn("last", last).where(F.col("opened").isNull() & (F.col("last") > step - PATIENCE))
-        (fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= OPENED).select("query", "node")
-         .write.parquet(f"{folder}/opened-{step}"))
+    n_blocks = -(-nodes.count() // BLOCK) or 1
+    n_parts = -(-queries.count() // QUERY_PART) or 1
+
+    def look(group: pa.Table, asked: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        ids, originals = group["node"].to_numpy(), matrix(group["vector"], dtype) if len(group) else None
+        queries, out = asked["query"].to_numpy(), []
+        if len(ids) and len(queries):
+            rng = np.random.default_rng(7)
+            vectors = unit(originals.astype(np.float32))
+            lists = [np.array(near or [], np.int64)[:LIST] for near in group["near"].to_pylist()]
+            near = np.full((len(ids), LIST), -1)
+            for row, listed in zip(near, lists):
+                row[:len(listed)] = np.searchsorted(ids, listed)
+            around = neighbours(near, rng)
+            wanted = unit(matrix(asked["wanted"], dtype).astype(np.float64))
+            start = np.minimum(np.searchsorted(ids, queries), len(ids) - 1)
+            start = np.where(ids[start] == queries, start, -1)
+            step = max(1, FLOATS // (OPENED * around.shape[1] * vectors.shape[1]))
+            for at in range(0, len(queries), step):
+                some = slice(at, at + step)
+                beams = found_nodes(wanted[some].astype(np.float32), start[some], vectors, around, rng)[:, :2 * k]
+                row, column = np.nonzero(beams >= 0)
+                pairs = np.unique(np.stack([row + at, places(beams[row, column])]), axis=1)
+                scores = np.einsum("ij,ij->i", wanted[pairs[0]], unit(originals[pairs[1]].astype(np.float64)))
+                out.append((queries[pairs[0]], ids[pairs[1]], scores))
+        columns = [np.concatenate(c) for c in zip(*out)] or [[]] * 3
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query", "node", "score"])
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        return frame.repartition(4 * n_blocks * n_parts, "block", "part").groupBy("block", "part")
+
+    blocks = nodes.select("node", "vector").join(graph.select("node", "near"), "node", "left")
+    blocks = blocks.select("*", block_of("node", n_blocks).alias("block"), each(n_parts).alias("part"))
+    asked = queries.select("query", F.col("vector").alias("wanted"), block_of("query", n_parts).alias("part"), each(n_blocks).alias("block"))
+    found = dealt(blocks).cogroup(dealt(asked)).applyInArrow(look, "query long, node long, score double")
+    found = found.where("query != node").union(queries.select("query", "query", F.lit(1.0)))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank").write.parquet(f"{folder}/found")
+    return queries.sparkSession.read.parquet(f"{folder}/found")
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
@@ -235,36 +248,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     same = Window.partitionBy("vector").orderBy("vec_id")
     # The smallest ids of each vector are all that answers can name.
     firsts = stored(rows.withColumn("rank", F.row_number().over(same)).where(F.col("rank") <= k + 1), "firsts")
+    nodes = stored(firsts.where("rank = 1").select(F.col("vec_id").alias("node"), "vector"), "nodes")
+    graph = stored(build_graph(nodes, dtype), "graph")
 
-    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                own = unit(matrix(batch["vector"], dtype).astype(np.float64))
-                along = own @ np.random.default_rng(7).normal(size=(own.shape[1], PROJECTIONS))
-                yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], *(pa.array(p) for p in along.T)],
-                                                 ["node", "vector", *(f"p{i}" for i in range(PROJECTIONS))])
-
-    heads = firsts.where("rank = 1").select(F.col("vec_id").alias("node"), "vector")
-    nodes = stored(heads.mapInArrow(project, "node long, vector binary, " + ", ".join(f"p{i} double" for i in range(PROJECTIONS))), "nodes")
-    graph = stored(first_lists(nodes, dtype), "graph")
-    changing, number = 1.0, 0
-    while changing > SETTLED:
-        before, graph = graph, stored(descend(graph, nodes, dtype, number), f"graph-{number}")
-        changing, number = share_new(graph, before), number + 1
-
-    asked = stored(rows.where(is_query).join(nodes.select("node", "vector"), "vector").select("vec_id", "node"), "asked")
-    starts = asked.select(F.col("node").alias("query")).distinct().join(
-        nodes.select(F.col("node").alias("query"), "vector"), "query")
-    n_blocks = -(-starts.count() // QUERY_BLOCK)
-    found = None
-    for i in range(n_blocks):
-        own = starts.where(F.pmod(F.xxhash64("query"), F.lit(n_blocks)) == i)
-        part = search(own, graph, nodes, dtype, k + 1, f"{folder}/search-{i}")
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    heads = nodes.select("node", "vector")
-    members = firsts.select("vec_id", "vector").join(heads, "vector").select("node", "vec_id")
+    asked = stored(rows.where(is_query).join(nodes, "vector").select("vec_id", "node"), "asked")
+    starts = asked.select(F.col("node").alias("query")).distinct().join(nodes.withColumnRenamed("node", "query"), "query")
+    found = search(starts, graph, nodes, dtype, k + 1, folder)
+    members = firsts.select("vec_id", "vector").join(nodes, "vector").select("node", "vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).join(found, "query")
             .join(members, "node").where("vec_id != query_id")

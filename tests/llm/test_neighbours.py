@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from barflow.llm import neighbours
 from barflow.llm.neighbours import nearest, search
 from barflow.session import new_work_dir
 from tests.conftest import spark
@@ -38,3 +39,18 @@ def test_search_goes_on_while_it_finds_better_nodes(spark):
     query = nodes.where("node = 0").withColumnRenamed("node", "query")
     found = search(query, graph, nodes, np.float32, 2, new_work_dir(spark, "search"))
     assert {r.node for r in found.collect()} == {0, 9}
+
+
+def test_queries_find_nodes_of_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 500)
+    monkeypatch.setattr(neighbours, "QUERY_PART", 20)
+    vectors = np.random.default_rng(2).normal(size=(2000, 16)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest(frame, F.col("vec_id") % 40 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    alike = unit[::40] @ unit.T
+    alike[np.arange(50), np.arange(0, 2000, 40)] = -2
+    hits = sum(len(found[40 * i] & set(row[:5].tolist())) for i, row in enumerate(np.argsort(-alike, axis=1)))
+    assert hits >= 0.95 * 5 * 50 and all(len(f) == 5 for f in found.values())
