@@ -100,3 +100,21 @@ def test_several_tasks_read_one_large_file(spark, tmp_path):
         assert rows.select(F.spark_partition_id()).distinct().count() > 3
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_small_files_are_parsed_whole_beside_a_large_one(spark, tmp_path):
+    (tmp_path / "zone").mkdir()
+    (tmp_path / "zone" / "l[a]rge {1}.csv").write_text("ticker,date,Close\n" + "AA,2024-01-02,1.5\n" * 20_000)
+    for i in range(20):
+        (tmp_path / "zone" / f"{i}.csv").write_text("Close,date,ticker\r\n2.5,2024-01-02,BB\r\n", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        names = [(p.name,) for p in (tmp_path / "zone").iterdir()]
+        folder = new_work_dir(spark, "t-layouts")
+        file_layouts(spark, str(tmp_path / "zone"), spark.createDataFrame(names, "file_path string")).write.parquet(folder)
+        layouts = spark.read.parquet(folder)
+        assert layouts.where("whole").count() == 20
+        rows = read_listed_files(spark, str(tmp_path / "zone"), layouts).groupBy("ticker", "close").count()
+        assert {tuple(r) for r in rows.collect()} == {("AA", 1.5, 20_000), ("BB", 2.5, 20)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
