@@ -55,3 +55,10 @@ def test_deduplication_and_windows_share_one_exchange(spark):
     """The file attributes are broadcast, so the exchange by ticker is the only shuffle."""
     found = features.trend_features(spark, tables_dir("sf0.001"))
     assert plan_text(found).count("Exchange hashpartitioning(ticker") == plan_text(found).count("Exchange hashpartitioning") == 1
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    """A task that reads raw rows never sorts them, however many it reads."""
+    found = plan_text(bars.clean_bars(spark, tables_dir("sf0.001")))
+    below = found[found.index("Exchange hashpartitioning(date"):]
+    assert "SortAggregate" in found and "SortAggregate" not in below and "Sort [" not in below
