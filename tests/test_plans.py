@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barflow.operators import reports
+from barflow.operators.refresh import refreshed_months
 from barflow.plans import bars, features, incremental, months, outputs
 from barflow.schemas import STOCK_DATA
 from barflow.session import new_work_dir
@@ -62,3 +63,13 @@ def test_rows_are_dealt_out_before_they_are_sorted(spark):
     found = plan_text(bars.clean_bars(spark, tables_dir("sf0.001")))
     below = found[found.index("Exchange hashpartitioning(date"):]
     assert "SortAggregate" in found and "SortAggregate" not in below and "Sort [" not in below
+
+
+def test_a_refresh_computes_features_once(spark):
+    """Stored rows that stay are told by their ticker's first change, not by a join with the recomputed rows."""
+    path = new_work_dir(spark, "plan-features")
+    store.replace_months(features.trend_features(spark, tables_dir("sf0.001")), path)
+    stored = store.read_table(spark, path, STOCK_DATA)
+    new = stored.where(stored.source_file == stored.first().source_file)
+    found = plan_text(refreshed_months(stored, new, new.select("source_file")))
+    assert "LeftAnti" not in found and found.count("stddev_samp(") >= 1
