@@ -68,6 +68,12 @@ def test_peers_across_blocks_and_flat_returns(spark, monkeypatch):
     assert peers.closest_peers(daily.limit(0)).isEmpty()
 
 
+def test_copies_of_a_ticker_do_not_grow_with_the_table():
+    """Each ticker goes to every block once, so the number of blocks is what multiplies the shuffle."""
+    assert [peers.block_count(n) for n in (0, 1, 257, 20_000, 150_000)] == [1, 1, 2, 12, 12]
+    assert peers.block_count(10_000_000) == -(-10_000_000 // peers.MAX_BLOCK_TICKERS)
+
+
 def trades_one_by_one(rows):
     """The trades of one ticker's rows, taken in order."""
     entry, out = None, []
